@@ -36,7 +36,7 @@ classified AS (
   SELECT * FROM lines_checked WHERE is_data AND reason IS NULL
 )"""
 
-_PRICES = (
+PRICES_CTE = (
     "WITH"
     + _CLASSIFIED_PRICE_LINES
     + """, prices AS (
@@ -44,8 +44,8 @@ _PRICES = (
 )"""
 )
 
-_RETURNS = (
-    _PRICES
+RETURNS_CTE = (
+    PRICES_CTE
     + """, endpoints AS (
   SELECT symbol, strftime(trade_date, '%Y-%m') AS year_month,
          min(trade_date) AS first_date, max(trade_date) AS last_date,
@@ -59,8 +59,8 @@ _RETURNS = (
 )"""
 )
 
-_STATS = (
-    _RETURNS
+STATS_CTE = (
+    RETURNS_CTE
     + """, stats AS (
   SELECT symbol, count(*) AS n_months,
          CASE WHEN count(monthly_return) = count(*) THEN avg(monthly_return) END AS mean_return,
@@ -80,7 +80,7 @@ _STATS = (
 )"""
 )
 
-_TOKENS = r"""
+TOKENS_CTE = r"""
 WITH lines AS (
   SELECT file_name, line_no, any_value(line) AS line FROM text_lines GROUP BY file_name, line_no
 ), tokens AS (
@@ -94,7 +94,7 @@ WITH lines AS (
 )"""
 
 
-def _extremes(ranked: str) -> str:
+def extremes_select(ranked: str) -> str:
     return f"""
 SELECT CASE WHEN pos <= 10 THEN 'lowest' ELSE 'highest' END AS section, pos, symbol, volatility
 FROM {ranked} WHERE pos <= 10 OR pos > greatest(10, n - 10)"""
@@ -102,7 +102,7 @@ FROM {ranked} WHERE pos <= 10 OR pos > greatest(10, n - 10)"""
 
 # --- ingestion ------------------------------------------------------------
 
-READ_PRICES_SQL = _PRICES + " SELECT symbol, trade_date, adj_close FROM prices"
+READ_PRICES_SQL = PRICES_CTE + " SELECT symbol, trade_date, adj_close FROM prices"
 
 PRICE_LINE_QUARANTINE_SQL = (
     "WITH"
@@ -150,7 +150,7 @@ FROM prior WHERE prior_max > d"""
 
 _RETURN_KEY = r"^(.+)-([0-9]{4})-([0-9]{1,2})$"
 
-_CLASSIFIED_RETURN_LINES = rf"""
+RETURN_LINES_CTE = rf"""
 WITH split AS (
   SELECT file_path, line_no, line, strpos(line, chr(9)) > 0 AS has_tab,
          split_part(line, chr(9), 1) AS k,
@@ -172,7 +172,7 @@ WITH split AS (
 )"""
 
 READ_MONTHLY_RETURNS_SQL = (
-    _CLASSIFIED_RETURN_LINES
+    RETURN_LINES_CTE
     + """
 SELECT symbol, yr || '-' || lpad(mo, 2, '0') AS year_month,
        CASE vt WHEN 'NaN' THEN 'NaN'::DOUBLE WHEN 'Infinity' THEN 'Infinity'::DOUBLE
@@ -181,10 +181,10 @@ FROM checked WHERE reason IS NULL"""
 )
 
 RETURN_LINE_QUARANTINE_SQL = (
-    _CLASSIFIED_RETURN_LINES + " SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+    RETURN_LINES_CTE + " SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
 )
 
-_CLASSIFIED_VOLATILITY_LINES = rf"""
+VOLATILITY_LINES_CTE = rf"""
 WITH split AS (
   SELECT file_path, line_no, line, strpos(line, chr(9)) > 0 AS has_tab,
          split_part(line, chr(9), 1) AS symbol,
@@ -200,30 +200,30 @@ WITH split AS (
 )"""
 
 READ_VOLATILITY_SQL = (
-    _CLASSIFIED_VOLATILITY_LINES + " SELECT symbol, CAST(vt AS DOUBLE) AS volatility FROM checked WHERE reason IS NULL"
+    VOLATILITY_LINES_CTE + " SELECT symbol, CAST(vt AS DOUBLE) AS volatility FROM checked WHERE reason IS NULL"
 )
 
 VOLATILITY_LINE_QUARANTINE_SQL = (
-    _CLASSIFIED_VOLATILITY_LINES + " SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+    VOLATILITY_LINES_CTE + " SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
 )
 
 # --- monthly returns and volatility ---------------------------------------
 
 MONTH_ENDPOINTS_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + " SELECT symbol, year_month, first_date, last_date, first_close, last_close, n_days FROM endpoints"
 )
 
-MONTHLY_RETURNS_SQL = _RETURNS + " SELECT symbol, year_month, monthly_return FROM returns"
+MONTHLY_RETURNS_SQL = RETURNS_CTE + " SELECT symbol, year_month, monthly_return FROM returns"
 
-RETURN_STATS_SQL = _STATS + " SELECT symbol, n_months, mean_return, volatility FROM stats"
+RETURN_STATS_SQL = STATS_CTE + " SELECT symbol, n_months, mean_return, volatility FROM stats"
 
-ELIGIBLE_VOLATILITY_SQL = _STATS + " SELECT symbol, volatility FROM eligible"
+ELIGIBLE_VOLATILITY_SQL = STATS_CTE + " SELECT symbol, volatility FROM eligible"
 
-COUNT_SYMBOLS_SQL = _STATS + " SELECT count(*) AS n FROM eligible"
+COUNT_SYMBOLS_SQL = STATS_CTE + " SELECT count(*) AS n FROM eligible"
 
 INELIGIBLE_SYMBOLS_SQL = (
-    _STATS
+    STATS_CTE
     + """
 SELECT symbol, n_months,
        CASE WHEN mean_return IS NULL THEN 'undefined_return'
@@ -233,7 +233,7 @@ FROM stats WHERE symbol NOT IN (SELECT symbol FROM eligible)"""
 )
 
 SYMBOL_COVERAGE_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """
 SELECT symbol, min(first_date) AS first_date, max(last_date) AS last_date, sum(n_days) AS n_days,
        count(*) AS n_months,
@@ -243,7 +243,7 @@ FROM endpoints GROUP BY symbol"""
 )
 
 MISSING_MONTHS_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """, spans AS (
   SELECT symbol, min(first_date) AS lo, max(last_date) AS hi FROM endpoints GROUP BY symbol
 ), months AS (
@@ -255,7 +255,7 @@ EXCEPT SELECT symbol, year_month FROM endpoints"""
 )
 
 YEARLY_VOLATILITY_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """
 SELECT symbol, CAST(substr(year_month, 1, 4) AS INT) AS year, count(*) AS n_months,
        stddev_samp(monthly_return) AS volatility
@@ -264,7 +264,7 @@ HAVING count(*) >= 2 AND count(monthly_return) = count(*)"""
 )
 
 ROLLING_VOLATILITY_12M_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """, numbered AS (
   SELECT *, CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 6, 2) AS INT) AS m FROM returns
 )
@@ -277,20 +277,20 @@ WINDOW w AS (PARTITION BY symbol ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRE
 
 # --- ranking ----------------------------------------------------------------
 
-RANK_BY_VOLATILITY_SQL = _STATS + " SELECT pos, symbol, volatility FROM ranked"
+RANK_BY_VOLATILITY_SQL = STATS_CTE + " SELECT pos, symbol, volatility FROM ranked"
 
-RANK_BY_VOLATILITY_TEXT_SQL = _STATS + " SELECT pos, symbol, volatility FROM ranked_text"
+RANK_BY_VOLATILITY_TEXT_SQL = STATS_CTE + " SELECT pos, symbol, volatility FROM ranked_text"
 
-LOWEST_K_SQL = _STATS + " SELECT pos, symbol, volatility FROM ranked WHERE pos <= 10"
+LOWEST_K_SQL = STATS_CTE + " SELECT pos, symbol, volatility FROM ranked WHERE pos <= 10"
 
-HIGHEST_K_SQL = _STATS + " SELECT pos, symbol, volatility FROM ranked WHERE pos > n - 10"
+HIGHEST_K_SQL = STATS_CTE + " SELECT pos, symbol, volatility FROM ranked WHERE pos > n - 10"
 
-VOLATILITY_EXTREMES_SQL = _STATS + _extremes("ranked")
+VOLATILITY_EXTREMES_SQL = STATS_CTE + extremes_select("ranked")
 
-VOLATILITY_EXTREMES_TEXT_SQL = _STATS + _extremes("ranked_text")
+VOLATILITY_EXTREMES_TEXT_SQL = STATS_CTE + extremes_select("ranked_text")
 
 MOST_VOLATILE_PER_YEAR_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """, yearly AS (
   SELECT symbol, CAST(substr(year_month, 1, 4) AS INT) AS year, round_even(stddev_samp(monthly_return), 9) AS volatility
   FROM returns GROUP BY 1, 2
@@ -304,14 +304,14 @@ SELECT year, rank, symbol, volatility FROM ranked_years WHERE rank <= 10"""
 )
 
 VOLATILITY_QUANTILES_SQL = (
-    _STATS
+    STATS_CTE
     + """, probs AS (SELECT unnest([1, 5, 25, 50, 75, 95, 99]) AS p100)
 SELECT p100 / 100.0 AS p, volatility
 FROM probs JOIN ranked ON ranked.pos = (p100 * ranked.n + 99) // 100"""
 )
 
 VOLATILITY_HISTOGRAM_SQL = (
-    _STATS
+    STATS_CTE
     + """
 SELECT least(CAST(round(volatility * 1e9) AS BIGINT) // 50000000, 100) * 0.05 AS bucket_lo, count(*) AS n
 FROM eligible GROUP BY 1"""
@@ -337,12 +337,12 @@ WITH prices AS (
   SELECT symbol, round_even(v, 9) AS volatility,
          CAST(row_number() OVER (ORDER BY round_even(v, 9), symbol) AS BIGINT) AS pos, count(*) OVER () AS n
   FROM vol WHERE v > 0
-)""" + _extremes("ranked")
+)""" + extremes_select("ranked")
 
 # --- market views -------------------------------------------------------------
 
 MONTHLY_CROSS_SECTION_SQL = (
-    _RETURNS
+    RETURNS_CTE
     + """
 SELECT year_month, count(*) AS n_symbols, avg(monthly_return) AS mean_return,
        stddev_samp(monthly_return) AS stddev_return, min(monthly_return) AS min_return,
@@ -350,8 +350,8 @@ SELECT year_month, count(*) AS n_symbols, avg(monthly_return) AS mean_return,
 FROM returns WHERE monthly_return IS NOT NULL GROUP BY year_month"""
 )
 
-_INDEX = (
-    _RETURNS
+INDEX_CTE = (
+    RETURNS_CTE
     + """, idx AS (
   SELECT year_month, count(*) AS n_symbols, avg(monthly_return) AS index_return
   FROM returns WHERE monthly_return IS NOT NULL GROUP BY year_month
@@ -359,7 +359,7 @@ _INDEX = (
 )
 
 EQUAL_WEIGHT_INDEX_RETURNS_SQL = (
-    _INDEX
+    INDEX_CTE
     + """
 SELECT year_month, n_symbols, index_return,
        product(1 + index_return) OVER (ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS index_level
@@ -367,7 +367,7 @@ FROM idx"""
 )
 
 BETA_TO_INDEX_SQL = (
-    _INDEX
+    INDEX_CTE
     + """, pairs AS (
   SELECT r.symbol, r.monthly_return AS x, i.index_return AS y
   FROM returns r JOIN idx i USING (year_month) WHERE r.monthly_return IS NOT NULL
@@ -381,25 +381,25 @@ SELECT symbol, n_months, c / vy AS beta, correlation FROM s WHERE n_months >= 12
 
 # --- words --------------------------------------------------------------------
 
-TOKENIZE_SQL = _TOKENS + " SELECT file_name, line_no, token_no, word FROM tokens"
+TOKENIZE_SQL = TOKENS_CTE + " SELECT file_name, line_no, token_no, word FROM tokens"
 
-WORD_COUNT_SQL = _TOKENS + " SELECT word, n FROM counts"
+WORD_COUNT_SQL = TOKENS_CTE + " SELECT word, n FROM counts"
 
-WORD_COUNT_PER_FILE_SQL = _TOKENS + " SELECT file_name, word, count(*) AS n FROM tokens GROUP BY file_name, word"
+WORD_COUNT_PER_FILE_SQL = TOKENS_CTE + " SELECT file_name, word, count(*) AS n FROM tokens GROUP BY file_name, word"
 
 TOP_WORDS_SQL = (
-    _TOKENS
+    TOKENS_CTE
     + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS BIGINT) AS rank, word, n
 FROM counts ORDER BY n DESC, word LIMIT 100"""
 )
 
 DOCUMENT_FREQUENCY_SQL = (
-    _TOKENS + " SELECT word, count(DISTINCT file_name) AS n_files, count(*) AS n FROM tokens GROUP BY word"
+    TOKENS_CTE + " SELECT word, count(DISTINCT file_name) AS n_files, count(*) AS n FROM tokens GROUP BY word"
 )
 
 FILE_TOKEN_STATS_SQL = (
-    _TOKENS
+    TOKENS_CTE
     + r""", per_line AS (
   SELECT file_name, len(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS n_tok FROM lines
 ), per_file AS (
@@ -413,7 +413,7 @@ SELECT p.file_name, n_lines, n_blank_lines, n_tokens, coalesce(n_words, 0) AS n_
 FROM per_file p LEFT JOIN words_per_file w USING (file_name)"""
 )
 
-DISTINCT_WORDS_SQL = _TOKENS + " SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_tokens, count(*) AS n_words FROM counts"
+DISTINCT_WORDS_SQL = TOKENS_CTE + " SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_tokens, count(*) AS n_words FROM counts"
 
 WORD_COUNT_DOCUMENTS_SQL = r"""
 SELECT word, count(*) AS n
