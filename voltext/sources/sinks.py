@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +23,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -46,8 +46,8 @@ def publish(spark: SparkSession, attempt: str, final_path: str) -> None:
     Fails when the final folder appeared meanwhile, so two runs cannot both
     publish the same output.
     """
-    src, fs = _hadoop_path(spark, attempt)
-    dst, _ = _hadoop_path(spark, final_path)
+    src, fs = hadoop_path(spark, attempt)
+    dst, _ = hadoop_path(spark, final_path)
     if fs.exists(dst):
         raise FileExistsError(f"output folder already exists: {final_path}")
     if not fs.rename(src, dst):
