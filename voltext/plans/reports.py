@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from voltext.operators import coverage, market, ranking, returns, words
+from voltext.operators import coverage, market, models, ranking, returns, words
 from voltext.session import reliable_checkpoint
 from voltext.sources import prices as price_source
 from voltext.sources import stages
@@ -278,6 +278,31 @@ def beta_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.beta_to_index(rets, market.equal_weight_index(rets))
 
 
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's historical and exponentially weighted volatility
+    forecasts for every next year, with the realized value."""
+    return models.volatility_forecast(_returns(spark, tables_dir))
+
+
+def return_sign_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of a logistic model of next month's return sign, held-out
+    months marked ``test``."""
+    return models.return_sign_model(reliable_checkpoint(_returns(spark, tables_dir)))
+
+
+def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means clusters of symbols by mean return, volatility and beta."""
+    rets = reliable_checkpoint(_returns(spark, tables_dir))
+    betas = market.beta_to_index(rets, market.equal_weight_index(rets))
+    profiles = reliable_checkpoint(models.return_profiles(returns.return_stats(rets), betas))
+    return models.symbol_clusters(profiles)
+
+
+def price_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily prices that look like vendor errors."""
+    return models.price_anomalies(_prices(spark, tables_dir))
+
+
 def return_correlation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of symbols with strongly correlated monthly returns."""
     return market.return_correlation_pairs(reliable_checkpoint(_returns(spark, tables_dir)))
