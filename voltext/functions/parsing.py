@@ -68,7 +68,7 @@ def finite_number(text: Column) -> Column:
     otherwise (including ``NaN``, ``Infinity``, ``n/a`` and overflow)."""
     t = strip_ws(text)
     value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(is_finite(value), value)
 
 
 def stage_number(text: Column) -> Column:

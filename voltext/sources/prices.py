@@ -35,12 +35,23 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
     ``reason``: NULL for a valid data line, the failed check for a malformed
     one, and NULL (with ``is_data`` false) for an ignored line.  All other
     columns pass through.
+
+    Each parsed value is computed once into its own column and the checks
+    refer to those columns, so the regular expressions and casts run once
+    per line rather than once per branch that mentions them.
     """
     line = F.col("line")
-    has_comma = F.instr(line, ",") > 0
-    trade_date = strict_date(before_first(line, ","))
-    price = finite_number(after_last(line, ","))
+    fields = lines.withColumn("_date_text", before_first(line, ",")).withColumn(
+        "_price_text", after_last(line, ",")
+    )
+    parsed = fields.withColumn("_date", strict_date(F.col("_date_text"))).withColumn(
+        "_price", finite_number(F.col("_price_text"))
+    )
     is_data = F.instr(line, "-") > 0
+    has_comma = F.instr(line, ",") > 0
+    flagged = parsed.withColumn("is_data", is_data).withColumn("_has_comma", has_comma)
+    is_data, has_comma = F.col("is_data"), F.col("_has_comma")
+    trade_date, price = F.col("_date"), F.col("_price")
     reason = (
         F.when(~is_data, F.lit(None))
         .when(~has_comma, F.lit(NO_COMMA))
@@ -48,11 +59,11 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
         .when(price.isNull(), F.lit(BAD_PRICE))
     )
     return (
-        lines.withColumn("symbol", symbol_from_file_name(F.col("file_name")))
-        .withColumn("is_data", is_data)
+        flagged.withColumn("symbol", symbol_from_file_name(F.col("file_name")))
         .withColumn("trade_date", F.when(is_data & has_comma, trade_date))
         .withColumn("adj_close", F.when(is_data & has_comma & trade_date.isNotNull(), price))
         .withColumn("reason", reason.cast("string"))
+        .drop("_date_text", "_price_text", "_date", "_price", "_has_comma")
     )
 
 
@@ -70,11 +81,19 @@ def read_prices(lines: DataFrame) -> DataFrame:
     result independent of line order.  Copies of a line need no removal:
     the maximum is the same with or without them, so no extra shuffle is
     spent on it.
+
+    Only the cheap checks (a hyphen and a comma) filter before the
+    aggregate.  A line with a bad date or price has a NULL ``adj_close``,
+    which the maximum ignores, so a day without any valid line comes out
+    NULL and is dropped afterwards.  Filtering on the parsed values first
+    would make Catalyst copy the whole parse into the pushed-down filter.
     """
+    classified = classify_price_lines(lines.select("file_name", "line"))
     return (
-        valid_price_lines(lines.select("file_name", "line"))
+        classified.filter(F.col("is_data") & (F.instr(F.col("line"), ",") > 0))
         .groupBy("symbol", "trade_date")
         .agg(F.max("adj_close").alias("adj_close"))
+        .filter(F.col("adj_close").isNotNull())
     )
 
 
