@@ -153,3 +153,11 @@ def test_price_anomalies_small_series(spark):
     df = spark.createDataFrame([("X", d, float(p)) for d, p in zip(day, prices)], "symbol string, trade_date date, adj_close double")
     got = {(r.trade_date.day, r.reason) for r in models.price_anomalies(df).collect()}
     assert got == {(3, "zero_price"), (5, "isolated_spike"), (9, "history_jump"), (10, "history_jump"), (11, "history_jump"), (12, "history_jump")}
+
+
+def test_symbol_clusters_small_universe(spark):
+    schema = "symbol string, mean_return double, volatility double, beta double, log_volatility double"
+    one = spark.createDataFrame([("A", 0.01, 0.1, 1.0, math.log(0.1)), ("B", 0.01, 0.1, 1.0, math.log(0.1))], schema)
+    got = models.symbol_clusters(one, k=4).collect()
+    assert sorted((r.symbol, r.cluster) for r in got) == [("A", 0), ("B", 0)]
+    assert models.symbol_clusters(one.limit(0), k=4).count() == 0

@@ -201,8 +201,22 @@ def symbol_clusters(profiles: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int =
     volatility and beta (k-means|| initialisation, fixed seed).
 
     Columns: ``symbol, mean_return, volatility, beta, cluster, distance``,
-    the distance being to the cluster centre in standardized units.
+    the distance being to the cluster centre in standardized units.  With
+    fewer than k distinct profiles there are that many clusters.
     """
+    # k-means needs at least k distinct points; a small universe gets fewer
+    # clusters rather than an error.
+    distinct_points = profiles.select(*PROFILE_FEATURES).distinct().count()
+    if distinct_points == 0:
+        return profiles.sparkSession.createDataFrame(
+            [], "symbol string, mean_return double, volatility double, beta double, cluster int, distance double"
+        )
+    if distinct_points == 1:
+        # One distinct profile is one cluster, and every symbol is its centre.
+        return profiles.select(
+            "symbol", "mean_return", "volatility", "beta", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")
+        )
+    k = min(k, distinct_points)
     assembler = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
