@@ -1,7 +1,7 @@
 """Batch jobs that read folders of files and write folders of files.
 
 The volatility report runs as three jobs chained through text stage folders,
-the layout of the original MapReduce program:
+each reading the text output of the one before:
 
 1. ``monthly_returns_job``: price files -> ``SYMBOL-yyyy-MM<TAB>return``
 2. ``volatility_job``: return stage -> ``SYMBOL<TAB>volatility`` and the
