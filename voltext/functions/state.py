@@ -42,11 +42,6 @@ def _month_label(month: int) -> str:
     return f"{month // 12:04d}-{month % 12 + 1:02d}"
 
 
-def _month_end_day(month: int) -> int:
-    nxt = np.datetime64(f"{(month + 1) // 12:04d}-{(month + 1) % 12 + 1:02d}-01", "D")
-    return int((nxt - _EPOCH).astype(np.int64)) - 1
-
-
 def _load(state) -> dict[int, list]:
     if not state.exists:
         return {}
@@ -57,19 +52,38 @@ def _load(state) -> dict[int, list]:
     }
 
 
-def _merge(book: dict[int, list], day: int, price: float) -> int:
-    """Fold one observation into the month endpoints; on equal days the
-    larger price wins at both ends.  Returns the month touched."""
-    month = int(_month_of(np.array([day]))[0])
+def _merge(book: dict[int, list], month: int, first: tuple, last: tuple) -> None:
+    """Fold one month's endpoints ``(day, price)`` into the book; on equal
+    days the larger price wins at both ends."""
     entry = book.get(month)
     if entry is None:
-        book[month] = [day, price, day, price]
-        return month
-    if day < entry[0] or (day == entry[0] and price > entry[1]):
-        entry[0], entry[1] = day, price
-    if day > entry[2] or (day == entry[2] and price > entry[3]):
-        entry[2], entry[3] = day, price
-    return month
+        book[month] = [first[0], first[1], last[0], last[1]]
+        return
+    if first[0] < entry[0] or (first[0] == entry[0] and first[1] > entry[1]):
+        entry[0], entry[1] = first
+    if last[0] > entry[2] or (last[0] == entry[2] and last[1] > entry[3]):
+        entry[2], entry[3] = last
+
+
+def _fold(book: dict[int, list], days: np.ndarray, prices: np.ndarray) -> None:
+    """Fold observations into the book a month at a time: the observations
+    are first reduced to each month's endpoints with vectorized sorts, so the
+    Python loop runs over months, never over lines."""
+    if len(days) == 0:
+        return
+    frame = pd.DataFrame({"m": _month_of(days), "d": days.astype(np.int64), "p": prices.astype("float64")})
+    first = frame.sort_values(["m", "d", "p"], ascending=[True, True, False]).drop_duplicates("m")
+    last = frame.sort_values(["m", "d", "p"], ascending=[True, False, False]).drop_duplicates("m")
+    for (m, fd, fp), (ld, lp) in zip(
+        first[["m", "d", "p"]].itertuples(index=False), last[["d", "p"]].itertuples(index=False)
+    ):
+        _merge(book, int(m), (int(fd), float(fp)), (int(ld), float(lp)))
+
+
+def _month_end_days(months: np.ndarray) -> np.ndarray:
+    """Epoch day of the last day of each running month number."""
+    starts = (months - 1970 * 12 + 1).astype("datetime64[M]").astype("datetime64[D]")
+    return (starts - _EPOCH).astype(np.int64) - 1
 
 
 def _return(entry: list) -> float | None:
@@ -100,8 +114,7 @@ def symbol_volatility(key: tuple, batches: Iterator[pd.DataFrame], state) -> Ite
     eligibility and rounded volatility."""
     book = _load(state)
     for pdf in batches:
-        for day, price in zip(pdf["trade_day"].to_numpy(), pdf["adj_close"].to_numpy()):
-            _merge(book, int(day), float(price))
+        _fold(book, pdf["trade_day"].to_numpy(), pdf["adj_close"].to_numpy())
     state.update(_endpoint_state(book))
     rets = [_return(book[m]) for m in sorted(book)]
     volatility = None
@@ -132,22 +145,26 @@ def watermarked_returns(lateness_days: int):
             saved = state.get
             late = {int(m): int(n) for m, n in zip(saved[5], saved[6])}
             max_day = None if saved[7] is None else int(saved[7])
+        # A micro-batch's lines of one symbol are bounded by the trigger size
+        # (files or bytes per trigger); arrival order needs them together.
         rows = pd.concat(list(batches), ignore_index=True)
         # Copies of a line share their arrival instant, so they arrive in the
         # same batch and are dropped here.
-        rows = rows.drop_duplicates(["file_name", "line_no"]).sort_values("received_at", kind="stable")
-        touched = set()
+        rows = rows.drop_duplicates(["file_name", "line_no"])
+        rows["month"] = _month_of(rows["trade_day"].to_numpy())
+        touched = set(int(m) for m in np.unique(rows["month"].to_numpy()))
         for _, group in rows.groupby("received_at", sort=True):
-            watermark = None if max_day is None else max_day - lateness_days
-            for day, price in zip(group["trade_day"].to_numpy(), group["adj_close"].to_numpy()):
-                day = int(day)
-                month = int(_month_of(np.array([day]))[0])
-                touched.add(month)
-                if watermark is not None and _month_end_day(month) < watermark:
-                    late[month] = late.get(month, 0) + 1
-                else:
-                    _merge(book, day, float(price))
-            group_max = int(group["trade_day"].max())
+            days = group["trade_day"].to_numpy()
+            months = group["month"].to_numpy()
+            if max_day is None:
+                kept = np.ones(len(group), dtype=bool)
+            else:
+                kept = _month_end_days(months) >= max_day - lateness_days
+            dropped, counts = np.unique(months[~kept], return_counts=True)
+            for m, n in zip(dropped, counts):
+                late[int(m)] = late.get(int(m), 0) + int(n)
+            _fold(book, days[kept], group["adj_close"].to_numpy()[kept])
+            group_max = int(days.max())
             max_day = group_max if max_day is None else max(max_day, group_max)
         late_months = sorted(late)
         state.update(_endpoint_state(book) + (late_months, [late[m] for m in late_months], max_day))
