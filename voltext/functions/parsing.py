@@ -63,11 +63,16 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
+def plain_number(text: Column) -> Column:
+    """Parse text that is already trimmed as a double in plain or exponent
+    form; NULL for anything else.  May be infinite on overflow."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def finite_number(text: Column) -> Column:
     """Parse trimmed text as a finite double in plain or exponent form; NULL
     otherwise (including ``NaN``, ``Infinity``, ``n/a`` and overflow)."""
-    t = strip_ws(text)
-    value = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    value = plain_number(strip_ws(text))
     return F.when(is_finite(value), value)
 
 

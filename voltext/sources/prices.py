@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from voltext.functions.parsing import (
     after_last,
     before_first,
-    finite_number,
+    is_finite,
+    plain_number,
     strict_date,
+    strip_ws,
     symbol_from_file_name,
 )
 
@@ -42,11 +44,12 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     fields = lines.withColumn("_date_text", before_first(line, ",")).withColumn(
-        "_price_text", after_last(line, ",")
+        "_price_text", strip_ws(after_last(line, ","))
     )
-    parsed = fields.withColumn("_date", strict_date(F.col("_date_text"))).withColumn(
-        "_price", finite_number(F.col("_price_text"))
+    numbers = fields.withColumn("_date", strict_date(F.col("_date_text"))).withColumn(
+        "_number", plain_number(F.col("_price_text"))
     )
+    parsed = numbers.withColumn("_price", F.when(is_finite(F.col("_number")), F.col("_number")))
     is_data = F.instr(line, "-") > 0
     has_comma = F.instr(line, ",") > 0
     flagged = parsed.withColumn("is_data", is_data).withColumn("_has_comma", has_comma)
@@ -63,7 +66,7 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
         .withColumn("trade_date", F.when(is_data & has_comma, trade_date))
         .withColumn("adj_close", F.when(is_data & has_comma & trade_date.isNotNull(), price))
         .withColumn("reason", reason.cast("string"))
-        .drop("_date_text", "_price_text", "_date", "_price", "_has_comma")
+        .drop("_date_text", "_price_text", "_date", "_number", "_price", "_has_comma")
     )
 
 
