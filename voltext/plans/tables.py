@@ -30,6 +30,12 @@ from voltext.sources.sinks import hadoop_path, attempt_path, publish, require_ab
 PRICE_TABLE_COLUMNS = ("symbol", "trade_date", "adj_close", "n_lines", "last_received_at")
 UPSERT_COLUMNS = ("symbol", "trade_date", "adj_close", "received_at")
 MONTH_PARTITION = "trade_month"
+# Stored schemas, partition column included, so reading a table never
+# depends on inferring the partition column's type from folder names.
+PRICE_TABLE_SCHEMA = (
+    "symbol string, trade_date date, adj_close double, n_lines bigint, last_received_at timestamp, trade_month string"
+)
+UPSERT_SCHEMA = "symbol string, trade_date date, adj_close double, received_at timestamp, trade_month string"
 SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -84,7 +90,7 @@ def load_price_table(spark: SparkSession, lines: DataFrame, table_dir: str, quar
 
 def read_price_table(spark: SparkSession, table_dir: str, columns: tuple[str, ...] = PRICE_TABLE_COLUMNS) -> DataFrame:
     """A stored price table without its partition column."""
-    return spark.read.parquet(table_dir).select(*columns)
+    return spark.read.schema(PRICE_TABLE_SCHEMA).parquet(table_dir).select(*columns)
 
 
 def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +145,7 @@ def merge_price_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: st
         winners.write.partitionBy(MONTH_PARTITION).parquet(attempt)
         publish(spark, attempt, table_dir)
         return
-    stored = spark.read.parquet(table_dir).filter(F.col(MONTH_PARTITION).isin(months))
+    stored = spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).filter(F.col(MONTH_PARTITION).isin(months))
     merged = _winners(stored.select(*UPSERT_COLUMNS).unionByName(winners.select(*UPSERT_COLUMNS)))
     # The merged months are materialized apart from the table before the
     # overwrite replaces them, and a lost task recomputes from that copy.
@@ -150,7 +156,7 @@ def merge_price_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: st
 
 
 def read_upserted_prices(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*UPSERT_COLUMNS)
+    return spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).select(*UPSERT_COLUMNS)
 
 
 # --- word-count table ----------------------------------------------------------
