@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltext.llm import exact_dedup, line_dedup, packing, simhash
+from voltext.llm import decontamination, exact_dedup, line_dedup, packing, simhash, substring_dedup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +16,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
+def substring_dedup_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return substring_dedup.substring_dedup_summary(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def line_dedup_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.line_dedup_summary(table(spark, folder, "documents"))
 
