@@ -14,7 +14,9 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +30,42 @@ from voltext.llm.tables import batches_of, rows_of, text_or_empty
 BLOCK_WINDOWS = 128
 #: Filling a block to this share leaves room for the imbalance that remains.
 TARGET_FILL = 0.985
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 500_000
 
 
 class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of white-space separated
     chunks, encoded on first use.
 
-    The tokenizer drops white space and never joins across it, so the ids of
-    a text are those of its chunks in order.
+    The tokenizer lower-cases, drops white space and never joins across it or
+    from a letter to punctuation, so the ids of a text are those of its words
+    and end marks in order.
     """
 
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = self._tokenizer.encode(chunk.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[chunk] = encoded = np.array(ids, "<u4").tobytes()
+        if chunk[-1:] in (b".", b",") and chunk[-2:-1].isalpha():
+            encoded = self[chunk[:-1]] + self[chunk[-1:]]
+        else:
+            ids = self._tokenizer.encode(chunk.decode("utf-8", "replace"), add_special_tokens=False).ids
+            encoded = array("I", ids).tobytes()
+        self[chunk] = encoded
         return encoded
 
     def encode(self, text: bytes) -> bytes:
         if len(self) > MAX_CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        # Special tokens are spelled "<|...|>" and are the one thing whose case counts.
+        words = text.split() if b"<|" in text else text.lower().split()
+        return b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The words a worker process has encoded, kept from task to task."""
+    return WordIds(tokenizer_path)
 
 
 def difference_partition(sizes: Sequence[int], windows: int) -> np.ndarray:
@@ -111,7 +126,7 @@ def _pack(tokenizer_path: str, capacity: int, end_id: int, with_ids: bool):
     end, most, block_tokens = np.array([end_id], "<u4").tobytes(), max(1, capacity // 4), BLOCK_WINDOWS * capacity
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 32
         block, room = [], int(block_tokens * TARGET_FILL)
 
