@@ -69,8 +69,13 @@ def _winnowed(texts: DataFrame) -> DataFrame:
 
 
 def _placed(texts: DataFrame, *carried: str) -> DataFrame:
-    """One row per fingerprint: gram and place beside the carried columns."""
-    return texts.select(*carried, F.explode("grams").alias("packed")).select(
+    """One row per fingerprint: gram and place beside the carried columns.
+
+    The outer form gives a row of nulls for a text without fingerprints, which
+    joins with nothing.  With the plain form, Spark would first filter on the
+    size of the array and compute every step of it many times over.
+    """
+    return texts.select(*carried, F.explode_outer("grams").alias("packed")).select(
         *carried,
         F.shiftright("packed", POSITION_BITS).alias("gram"),
         F.col("packed").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int").alias("place"),
