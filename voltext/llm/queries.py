@@ -4,14 +4,45 @@ parameters used in production."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from voltext.llm import decontamination, exact_dedup, line_dedup, packing, simhash, substring_dedup
+from pyspark.sql import functions as F
+
+from voltext.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    packing,
+    simhash,
+    site_style_tree,
+    substring_dedup,
+    toxicity,
+)
+from voltext.llm.tables import in_fold
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return site_style_tree.extract_main_text(table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """One document in seven is held out of training."""
+    return lm_scoring.score_texts(table(spark, folder, "documents"), lambda doc_id: in_fold(doc_id, 2, 7))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """One document in four is held out of training."""
+    return language_id.identify_languages(table(spark, folder, "documents"), in_fold(F.col("doc_id"), 2, 4))
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity.severity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 

@@ -38,6 +38,12 @@ def doc_id_of_order() -> Column:
     return F.nullif(F.col("doc_order"), F.lit(NO_DOC_ID)).alias("doc_id")
 
 
+def in_fold(doc_id: Column, remainder: int, parts: int) -> Column:
+    """Whether crc32(doc_id as text) leaves this remainder; a null doc_id
+    counts as the empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts == remainder
+
+
 def unused_name(docs: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column has that name."""
     taken = {name.lower() for name in docs.columns}
