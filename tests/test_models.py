@@ -90,7 +90,14 @@ def test_return_sign_features_need_consecutive_months(spark):
     rows = [("A", "2020-01", 0.1), ("A", "2020-02", -3.0), ("A", "2020-03", 0.2), ("A", "2020-04", -0.1)]
     rows += [("A", "2020-06", 0.3), ("A", "2020-07", 0.1), ("A", "2020-08", 0.1), ("A", "2020-09", None)]
     got = [tuple(r) for r in models.return_sign_features(spark.createDataFrame(rows, RETURN_SCHEMA)).collect()]
-    assert got == [("A", "2020-04", 2020 * 12 + 3, 0.2, -1.0, 0.1, 0.0)]
+    lags = (math.log1p(0.2), -math.log1p(3.0), math.log1p(0.1))
+    assert got == [("A", "2020-04", 2020 * 12 + 3, *(pytest.approx(lag, rel=1e-12) for lag in lags), 0.0)]
+
+
+def test_return_sign_model_without_earlier_months_leaves_rows_unscored(spark):
+    rows = [(symbol, f"2020-0{month}", 0.1) for symbol in "AB" for month in range(1, 5)]
+    scored = models.return_sign_model(spark.createDataFrame(rows, RETURN_SCHEMA)).collect()
+    assert [(row.symbol, row.year_month, row.probability) for row in sorted(scored)] == [("A", "2020-04", None), ("B", "2020-04", None)]
 
 
 def test_symbol_clusters_recovers_separated_groups(spark):

@@ -54,8 +54,9 @@ def pair_correlations(min_months: int, threshold: float) -> Callable[[pd.DataFra
     symbols of blocks ``pair_lo`` and ``pair_hi``.  With the series as a
     matrix (missing months as 0 plus a presence mask), the count, sums,
     sums of squares and cross products over the common months of every
-    pair are six matrix products; pairs with enough common months, non-zero
-    variance on both sides and a correlation at the threshold are returned.
+    pair are six matrix products.  Pairs with enough common months are returned
+    if their correlation reaches the threshold or is numerically doubtful; the
+    caller measures them exactly.
     """
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +85,10 @@ def pair_correlations(min_months: int, threshold: float) -> Callable[[pd.DataFra
             vx = n * sxx - sx * sx
             vy = n * syy - sy * sy
             corr = (n * sxy - sx * sy) / np.sqrt(vx * vy)
-        ok = (n >= min_months) & (vx > 1e-12 * n * sxx) & (vy > 1e-12 * n * syy) & (corr >= threshold)
+        # Sums of squares cannot tell a very small variance from none, so such
+        # pairs are passed on; all-zero returns have none for certain.
+        doubtful = ((vx <= 1e-9 * n * sxx) | (vy <= 1e-9 * n * syy)) & (sxx > 0) & (syy > 0)
+        ok = (n >= min_months) & ((corr >= threshold) | doubtful)
         ia, ib = np.nonzero(ok)
         sa, sb = symbols[a_idx[ia]], symbols[b_idx[ib]]
         keep = sa != sb

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 # A number written in plain or exponent form: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The three non-finite spellings a Java program prints for doubles.
 NON_FINITE_SPELLINGS = ("NaN", "Infinity", "-Infinity")
 
 # A calendar date as year-month-day: four-digit year, one- or two-digit month
 # and day.  Whether the day exists in that month is checked separately.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # A stage key: a non-empty symbol (which may itself contain hyphens) followed
 # by '-YYYY-M' or '-YYYY-MM'.  The greedy symbol group leaves exactly the last
 # two parts to year and month.
-MONTH_KEY_PATTERN = r"(?s)^(.+)-([0-9]{4})-([0-9]{1,2})$"
+MONTH_KEY_PATTERN = r"(?s)^(.+)-([0-9]{4})-([0-9]{1,2})\z"
 
 
 def strip_ws(col: Column) -> Column:

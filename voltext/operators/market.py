@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltext.functions import kernels
+from voltext.operators.graph import connected_components
 from voltext.session import reliable_checkpoint
 
 
@@ -191,29 +192,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``symbol_a,
     symbol_b`` links: ``symbol, group_id, group_size`` where ``group_id`` is
     the smallest symbol of the component.
-
-    Labels start as the symbols themselves and every round each symbol
-    takes the smallest label among itself and its neighbours, until no
-    label changes.  Each round is a join and an aggregate; the labels are
-    checkpointed every round so the plan stays short and a lost executor
-    does not replay earlier rounds.
     """
-    edges = links.select(F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"))
-    both = reliable_checkpoint(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    labels = reliable_checkpoint(both.select(F.col("src").alias("symbol")).distinct().withColumn("label", F.col("symbol")))
-    while True:
-        offered = both.join(labels.withColumnRenamed("symbol", "dst"), "dst").select(
-            F.col("src").alias("symbol"), "label"
-        )
-        updated = (
-            labels.unionByName(offered).groupBy("symbol").agg(F.min("label").alias("label"))
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "symbol").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
+    edges = links.select(F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))
+    labels = connected_components(edges).toDF("symbol", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("symbol", F.col("label").alias("group_id"), "group_size")

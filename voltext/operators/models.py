@@ -115,14 +115,13 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
 # --- sign of next month's return -------------------------------------------------
 
 SIGN_LAGS = 3
-RETURN_CLIP = 1.0
 
 
 def return_sign_features(returns: DataFrame, lags: int = SIGN_LAGS) -> DataFrame:
     """One row per symbol-month whose ``lags`` preceding calendar months all
     have a return: ``symbol, year_month, m, lag_1 .. lag_k, label`` where
-    ``label`` is 1.0 when the month's return is positive.  Lagged returns are
-    clipped to +-1 so an unadjusted split does not dominate the fit."""
+    ``label`` is 1.0 when the month's return is positive.  Lagged returns
+    are signed logarithms, so an unadjusted split does not dominate the fit."""
     rets = finite_returns(returns).select(
         "symbol", "year_month", _month_number(F.col("year_month")).alias("m"), "monthly_return"
     )
@@ -135,12 +134,12 @@ def return_sign_features(returns: DataFrame, lags: int = SIGN_LAGS) -> DataFrame
     consecutive = F.lit(True)
     for i in range(1, lags + 1):
         consecutive = consecutive & (F.col(f"m_{i}") == F.col("m") - i)
-    clip = F.lit(RETURN_CLIP)
+    signed_log = lambda x: F.signum(x) * F.log1p(F.abs(x))
     return lagged.filter(consecutive).select(
         "symbol",
         "year_month",
         "m",
-        *[F.least(F.greatest(F.col(f"raw_{i}"), -clip), clip).alias(f"lag_{i}") for i in range(1, lags + 1)],
+        *[signed_log(F.col(f"raw_{i}")).alias(f"lag_{i}") for i in range(1, lags + 1)],
         (F.col("monthly_return") > 0).cast("double").alias("label"),
     )
 
@@ -162,11 +161,20 @@ def return_sign_model(returns: DataFrame, test_share: float = 0.25, lags: int =
     'test'), probability, predicted, actual``.
     """
     features = return_sign_features(returns, lags)
-    cut = features.agg(F.percentile_approx("m", 1 - test_share, 10_000).alias("cut")).first()["cut"]
+    first, cut = features.agg(F.min("m"), F.percentile_approx("m", 1 - test_share, 10_000)).first()
     if cut is None:
         return features.sparkSession.createDataFrame(
             [], "symbol string, year_month string, split string, probability double, predicted boolean, actual boolean"
         )
+    if first == cut:  # no earlier month to learn from
+        return features.select(
+            "symbol",
+            "year_month",
+            F.lit("test").alias("split"),
+            F.lit(None).cast("double").alias("probability"),
+            F.lit(None).cast("boolean").alias("predicted"),
+            (F.col("label") == 1.0).alias("actual"),
+        )
     split = F.when(F.col("m") >= F.lit(cut), F.lit("test")).otherwise(F.lit("train"))
     labelled = features.withColumn("split", split)
     model = fit_return_sign_model(labelled.filter(F.col("split") == "train"), lags)

@@ -34,10 +34,12 @@ from voltext.sources import stages
 from voltext.sources.lines import read_text_files
 from voltext.sources.sinks import (
     attempt_path,
+    completed,
     path_exists,
     publish,
     read_numbered_lines,
     require_absent,
+    set_aside,
     write_key_values,
     write_single_text_file,
 )
@@ -168,8 +170,8 @@ def extremes_report_job(spark: SparkSession, input_dir: str, output_dir: str, k:
     lines = _stage_lines(spark, input_dir)
     quarantine_dir = f"{output_dir.rstrip('/')}-quarantine"
     require_absent(spark, output_dir, quarantine_dir)
-    write_report(spark, entry_extremes(stages.read_volatility(lines), k), output_dir)
     stages.volatility_line_quarantine(lines).write.parquet(quarantine_dir)
+    write_report(spark, entry_extremes(stages.read_volatility(lines), k), output_dir)
     return read_numbered_lines(spark, output_dir)
 
 
@@ -188,9 +190,9 @@ def volatility_report(
     keeping both stages under ``stage_dir`` (default ``<output_dir>-stages``).
 
     Without ``resume`` every output folder must be absent.  With ``resume``
-    a published stage is reused and the chain recomputes from the first
-    missing one; attempt folders left by a stopped run are ignored, and the
-    report is published only once it is complete.  Returns the report's
+    a stage with its completion marker is reused and the chain recomputes
+    from the first missing one.  Partial folders are set aside under hidden
+    names, which later reads skip.  Returns the report's
     ``line_no, line``.
     """
     stage_dir = (stage_dir or f"{output_dir.rstrip('/')}-stages").rstrip("/")
@@ -199,19 +201,19 @@ def volatility_report(
     count_dir = f"{stage_dir}/{VOLATILITY_COUNT}"
     if not resume:
         require_absent(spark, output_dir, returns_dir, volatility_dir, count_dir)
-    if not path_exists(spark, returns_dir):
+    if not completed(spark, returns_dir):
         write_monthly_returns_stage(spark, read_text_files(spark, input_dir), returns_dir)
-    if not path_exists(spark, volatility_dir):
+    if not completed(spark, volatility_dir):
         if path_exists(spark, count_dir):
-            raise FileExistsError(f"count folder without its volatility stage: {count_dir}")
+            set_aside(spark, count_dir)  # it counts a stage that is gone
         write_volatility_stage(spark, _stage_lines(spark, returns_dir), volatility_dir, count_dir)
-    elif not path_exists(spark, count_dir):
+    elif not completed(spark, count_dir):
         count_attempt = attempt_path(count_dir)
         returns.count_symbols(read_volatility_stage(spark, volatility_dir)).select(
             F.col("n").cast("string").alias("value")
         ).coalesce(1).write.text(count_attempt)
         publish(spark, count_attempt, count_dir)
-    if not path_exists(spark, output_dir):
+    if not completed(spark, output_dir):
         write_report(spark, entry_extremes(read_volatility_stage(spark, volatility_dir), k), output_dir)
     return read_numbered_lines(spark, output_dir)
 

@@ -84,7 +84,9 @@ def read_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed price data lines with the failed check."""
-    return price_source.price_line_quarantine(price_lines(spark, tables_dir))
+    return price_source.price_line_quarantine(
+        distinct_lines(price_lines(spark, tables_dir).select("file_name", "line_no", "line"))
+    )
 
 
 def return_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

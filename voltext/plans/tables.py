@@ -83,7 +83,7 @@ def load_price_table(spark: SparkSession, lines: DataFrame, table_dir: str, quar
     attempt = attempt_path(table_dir)
     _by_month(price_table(lines)).write.partitionBy(MONTH_PARTITION).parquet(attempt)
     quarantine_attempt = attempt_path(quarantine_dir)
-    price_source.price_line_quarantine(lines).write.parquet(quarantine_attempt)
+    price_source.price_line_quarantine(distinct_lines(lines.select("file_name", "line_no", "line"))).write.parquet(quarantine_attempt)
     publish(spark, attempt, table_dir)
     publish(spark, quarantine_attempt, quarantine_dir)
 
@@ -132,7 +132,7 @@ def merge_price_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: st
     same batch, so merging a batch twice changes nothing.
     """
     winners = reliable_checkpoint(_by_month(latest_prices(batch_lines)))
-    quarantine = price_source.price_line_quarantine(batch_lines)
+    quarantine = price_source.price_line_quarantine(distinct_lines(batch_lines.select("file_name", "line_no", "line")))
     quarantine.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch_id={batch_id}")
     # The touched months are bounded by the calendar (a few hundred values),
     # so they can drive partition pruning of the stored table.

@@ -48,11 +48,11 @@ def read_line_table(spark: SparkSession, path: str, columns: tuple[str, ...] = L
     return spark.read.parquet(path).select(*columns)
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one row per file line.
 
-    Rows with equal keys are copies of one line, so any of them will do.
-    ``dropDuplicates`` plans a hash aggregate with a map-side partial step,
-    so a line copied many times collapses before the shuffle.
+    Rows with equal file and line number are equal in every column, so whole
+    rows can be compared.  That plans a hash aggregate, where picking a row
+    per key would sort all lines, and copies collapse before the shuffle.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()

@@ -1,7 +1,7 @@
 """Daily prices from per-symbol price files.
 
-A price file holds lines such as ``2014-12-31,1.58,1.66,1.50,1.58,236500,1.58``
-or ``2014-12-31,1.58``.  The symbol comes from the file name, the trade date
+A price file holds lines such as ``2021-03-04,20.1,20.9,19.8,20.5,1200,20.4``
+or ``2021-03-04,20.4``.  The symbol comes from the file name, the trade date
 is the text before the first comma and the adjusted close the text after the
 last comma.  Lines without a hyphen (headers, blank lines, slash-dated lines)
 are not data and are ignored.  A data line is *valid* when it has a comma, a
@@ -101,11 +101,14 @@ def read_prices(lines: DataFrame) -> DataFrame:
 
 
 def price_line_quarantine(lines: DataFrame) -> DataFrame:
-    """Malformed data lines, one row per file line, with the failed check:
-    ``file_name, line_no, symbol, line, reason``."""
+    """Malformed data lines with the failed check: ``file_name, line_no,
+    symbol, line, reason``.
+
+    Every line given is one row, also when its text repeats: raw files have no
+    line numbers to tell copies by.  Where a table may hold copies of a line,
+    remove them first with ``distinct_lines``."""
     return (
         classify_price_lines(lines.select("file_name", "line_no", "line"))
         .filter(F.col("reason").isNotNull())
-        .dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", "symbol", "line", "reason")
     )

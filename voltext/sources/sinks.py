@@ -1,8 +1,8 @@
 """Text sinks and the folder protocol the batch jobs use.
 
 Every job output is written to a fresh attempt folder next to its final
-location and renamed into place only when the write has succeeded, so a
-folder at the final location is always complete.  A run that stops midway
+location, gets a completion marker as its last file, and is then renamed into
+place.  A folder without the marker is not taken for a result.  A run that stops midway
 leaves only an attempt folder whose name starts with ``_``, which Spark's
 readers skip and later runs ignore.
 """
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+COMPLETE = "_COMPLETE"
+
+
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +37,24 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output folder already exists: {path}")
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a published output.  A folder without the
+    completion marker is a partial one: it is renamed to a hidden folder
+    beside ``path``, which readers skip, so that the output can be written."""
+    if path_exists(spark, f"{path}/{COMPLETE}"):
+        return True
+    if path_exists(spark, path):
+        set_aside(spark, path)
+    return False
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    src, fs = hadoop_path(spark, path)
+    aside = attempt_path(path)
+    if not fs.rename(src, hadoop_path(spark, aside)[0]):
+        raise OSError(f"could not set aside {path}")
+
+
 def attempt_path(final_path: str) -> str:
     """A fresh hidden attempt folder beside ``final_path``."""
     parent, _, name = final_path.rstrip("/").rpartition("/")
@@ -50,6 +71,7 @@ def publish(spark: SparkSession, attempt: str, final_path: str) -> None:
     dst, _ = hadoop_path(spark, final_path)
     if fs.exists(dst):
         raise FileExistsError(f"output folder already exists: {final_path}")
+    fs.create(hadoop_path(spark, f"{attempt}/{COMPLETE}")[0]).close()
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {attempt} as {final_path}")
 
