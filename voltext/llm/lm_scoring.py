@@ -46,7 +46,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     """ln of the gamma function for x > 0, by Stirling's series at x + 6."""
     shift = np.log(x) + np.log(x + 1) + np.log(x + 2) + np.log(x + 3) + np.log(x + 4) + np.log(x + 5)
     x = x + 6
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
+    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
 def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
