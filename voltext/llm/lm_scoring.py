@@ -33,7 +33,9 @@ RESOLUTION = 32_768
 #: Words with at least this share of all tokens are looked up inside tasks.
 FREQUENT = 300_000
 END = b"\n"
-CHUNK = 1 << 17
+CHUNK = 1 << 14
+#: Distinct byte grams a task holds before it passes them on.
+HELD_GRAMS = 8_000_000
 LOG2_10 = math.log2(10)
 
 
@@ -44,7 +46,7 @@ def modelled(text: bytes) -> np.ndarray:
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """ln of the gamma function for x > 0, by Stirling's series at x + 6."""
-    shift = np.log(x) + np.log(x + 1) + np.log(x + 2) + np.log(x + 3) + np.log(x + 4) + np.log(x + 5)
+    shift = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
     x = x + 6
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
@@ -69,25 +71,42 @@ def kt_zero(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    child: np.ndarray  # node for one more preceding byte, or -1
+    """``step`` leads from a node and one more preceding byte to the next node.
+    A walk that has ended at node i stays at i + the number of nodes."""
+
+    letter: np.ndarray  # column of each byte in step; 0 for bytes without a node
+    step: np.ndarray
     bits: np.ndarray  # code length of each byte where the walk ends
 
     def code_length(self, text: bytes) -> float:
         """Bits for the text, its end included."""
         data, total = modelled(text).astype(np.int64), 0.0
+        letters, width, nodes = self.letter[data], self.step.shape[1], len(self.bits)
+        step, bits = self.step.reshape(-1), self.bits.reshape(-1)
         for start in range(0, len(data) - DEPTH, CHUNK):
-            part = data[start : start + CHUNK + DEPTH]
-            n = len(part) - DEPTH
-            node = np.zeros(n, np.int64)
-            walking = np.arange(n)
+            end = min(start + CHUNK, len(data) - DEPTH)
+            node = np.zeros(end - start, np.int64)
             for back in range(1, DEPTH + 1):
-                deeper = self.child[node[walking] * 256 + part[DEPTH - back + walking]]
-                walking, deeper = walking[deeper >= 0], deeper[deeper >= 0]
-                node[walking] = deeper
-            total += float(self.bits[node * 256 + part[DEPTH:]].sum(dtype=np.float64))
+                node *= width
+                node += letters[start + DEPTH - back : end + DEPTH - back]
+                node[:] = step[node]
+            node[node >= nodes] -= nodes
+            total += float(bits[node * 256 + data[start + DEPTH : end + DEPTH]].sum(dtype=np.float64))
         return total
 
 
+def walks(nodes: list[tuple[int, int]], parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letter and step tables of these nodes, given as (depth, context)."""
+    furthest = np.array([bytes_ >> 8 * (depth - 1) if depth else 0 for depth, bytes_ in nodes])
+    letter = np.zeros(256, np.int64)
+    used = np.unique(furthest[1:])
+    letter[used] = np.arange(1, len(used) + 1)
+    ended = np.arange(len(nodes), 2 * len(nodes), dtype=np.int32)
+    step = np.repeat(np.concatenate([ended, ended])[:, None], len(used) + 1, axis=1)
+    step[parent[1:], letter[furthest[1:]]] = np.arange(1, len(nodes))
+    return letter, step
+
+
 def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> ContextTree:
     """The weighted tree from (depth, context bytes and next byte, count)."""
     context = gram >> 8
@@ -95,21 +114,17 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
     number = {node: i for i, node in enumerate(nodes)}
     counts = np.zeros((len(nodes), 256))
     np.add.at(counts, ([number[node] for node in zip(depth.tolist(), context.tolist())], gram & 255), count)
-    child, parent = np.full((len(nodes), 256), -1, np.int32), np.zeros(len(nodes), np.int64)
-    for i, (d, bytes_) in enumerate(nodes[1:], 1):
-        shift = 8 * (d - 1)
-        parent[i] = number[d - 1, bytes_ & ((1 << shift) - 1)]
-        child[parent[i], bytes_ >> shift] = i
+    parent = np.array([number[d - 1, bytes_ & ((1 << 8 * (d - 1)) - 1)] if d else 0 for d, bytes_ in nodes])
     depths = np.array([d for d, _ in nodes])
     rest = counts.copy()
     np.subtract.at(rest, parent[1:], counts[1:])
-    rest_zeros, rest_ones = decisions(rest)
-    below = kt_block(rest_zeros, rest_ones)  # ln probability of all children together
-    chance = kt_zero(rest_zeros, rest_ones)
-    del rest, rest_zeros, rest_ones
-    own_zero, own_weight = np.zeros_like(below, np.float32), np.zeros_like(below, np.float32)
+    below = np.zeros((len(nodes), 255))  # ln probability of all children together
+    chance, own_zero, own_weight = (np.zeros(below.shape, np.float32) for _ in range(3))
     for d in range(depths.max(), -1, -1):
         at = np.flatnonzero(depths == d)
+        zeros, ones = decisions(rest[at])
+        below[at] += kt_block(zeros, ones)
+        chance[at] = kt_zero(zeros, ones)
         zeros, ones = decisions(counts[at])
         own = kt_block(zeros, ones)
         own_zero[at] = kt_zero(zeros, ones)
@@ -117,6 +132,7 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
         if d:
             weighted = np.logaddexp(own, below[at]) - math.log(2) if d < DEPTH else own
             np.add.at(below, parent[at], weighted)
+    del rest, counts, below
     # Where a walk ends, mix from that node up to the root.
     mixing, above = np.arange(len(nodes)), np.arange(len(nodes))
     while len(mixing):
@@ -124,33 +140,56 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
         mixing, above = mixing[depths[above] > 0], parent[above[depths[above] > 0]]
     reach = np.zeros((len(nodes), 512), np.float32)
     for level in (1, 2, 4, 8, 16, 32, 64, 128):
-        p = chance[:, level - 1 : 2 * level - 1]
+        p = chance[:, level - 1 : 2 * level - 1].astype(np.float64)
         reach[:, 2 * level : 4 * level : 2] = reach[:, level : 2 * level] - np.log2(p)
         reach[:, 2 * level + 1 : 4 * level : 2] = reach[:, level : 2 * level] - np.log2(1 - p)
-    return ContextTree(child.reshape(-1), reach[:, 256:].reshape(-1).copy())
+    return ContextTree(*walks(nodes, parent), reach[:, 256:].copy())
 
 
 def _byte_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each DEPTH bytes with the next one, several texts at a time."""
+    """Counts of each DEPTH bytes with the next one, summed over the task as
+    far as HELD_GRAMS allows."""
     schema = pa.schema([("gram", pa.int64()), ("n", pa.int64())])
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     held, size = [], 0
 
-    def counted() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], schema=schema)
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        new, times = np.unique(np.concatenate(held), return_counts=True)
+        place = np.searchsorted(grams, new)
+        old = np.zeros(len(new), bool)
+        old[place < len(grams)] = grams[place[place < len(grams)]] == new[place < len(grams)]
+        counts[place[old]] += times[old]
+        return np.insert(grams, place[~old], new[~old]), np.insert(counts, place[~old], times[~old])
 
     for (text,) in rows_of(batches, "text"):
         data = modelled(text)
-        grams = np.zeros(len(data) - DEPTH, np.int64)
+        run = np.zeros(len(data) - DEPTH, np.int64)
         for place in range(DEPTH + 1):
-            grams = grams << 8 | data[place : len(data) - DEPTH + place]
-        held.append(grams)
-        size += len(grams)
-        if size > 4_000_000:
-            yield counted()
+            run <<= 8
+            run |= data[place : len(data) - DEPTH + place]
+        held.append(run)
+        size += len(run)
+        if size > HELD_GRAMS // 2:
+            grams, counts = merged()
             held, size = [], 0
+            if len(grams) > HELD_GRAMS:
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], schema=schema)
+                grams, counts = grams[:0], counts[:0]
     if held:
-        yield counted()
+        grams, counts = merged()
+    for start in range(0, len(grams), 1_000_000):
+        part = slice(start, start + 1_000_000)
+        yield pa.RecordBatch.from_arrays([pa.array(grams[part]), pa.array(counts[part])], schema=schema)
+
+
+def _shortened(grams: DataFrame, depths: range) -> DataFrame:
+    """The counts summed for each of these context lengths."""
+    kept = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in depths)))
+    return (
+        grams.select("n", "gram", kept.alias("at"))
+        .groupBy(F.col("at.depth").alias("depth"), F.col("gram").bitwiseAND(F.col("at.mask")).alias("gram"))
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def train_tree(texts: DataFrame) -> ContextTree:
@@ -158,16 +197,17 @@ def train_tree(texts: DataFrame) -> ContextTree:
     whole = texts.mapInArrow(_byte_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     whole = stored(whole, "byte-grams")
     total = whole.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(DEPTH + 1))))
+    # The short contexts are summed from a table that is already much smaller.
+    middle = stored(_shortened(whole, range(DEPTH - 1, DEPTH)), "shorter-byte-grams")
     grams = (
-        whole.select("n", "gram", depths.alias("at"))
-        .groupBy(F.col("at.depth").alias("depth"), F.col("gram").bitwiseAND(F.col("at.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
+        whole.select(F.lit(DEPTH).alias("depth"), "gram", "n")
+        .unionByName(middle)
+        .unionByName(_shortened(middle, range(DEPTH - 1)))
         .withColumn("context", F.shiftright("gram", 8))
     )
     frequent = grams.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, total / RESOLUTION))
     # At most RESOLUTION contexts of each depth pass.
-    rows = grams.join(frequent, ["depth", "context"]).select("depth", "gram", "n").toPandas()
+    rows = grams.join(F.broadcast(frequent), ["depth", "context"]).select("depth", "gram", "n").toPandas()
     return build_tree(*(rows[name].to_numpy(np.int64) for name in ("depth", "gram", "n")))
 
 
@@ -203,8 +243,8 @@ def _other_words(model):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         frequent = model.value[1]
         for doc_order, text_key, text in rows_of(batches, "doc_order", "text_key", "text"):
-            counts = Counter([*text.lower().split(), END])
-            yield from ((doc_order, text_key, word, n) for word, n in counts.items() if word not in frequent)
+            counts = Counter(word for word in [*text.lower().split(), END] if word not in frequent)
+            yield from ((doc_order, text_key, word, n) for word, n in counts.items())
 
     return lambda batches: batches_of(rows(batches), schema)
 
