@@ -31,7 +31,7 @@ def test_word_count_casefold_matches_brute_force(spark, sf001):
 def test_approx_words_within_their_bounds(spark, sf001):
     exact = _words(spark, sf001)
     n_words = reports.approx_distinct_words(spark, sf001).first().n_words
-    assert abs(n_words - len(exact)) <= 0.03 * len(exact)
+    assert abs(n_words - len(exact)) <= 0.02 * len(exact)
     total = sum(exact.values())
     top = reports.approx_top_words(spark, sf001).collect()
     assert len(top) == 100

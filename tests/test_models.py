@@ -28,7 +28,7 @@ def _brute_forecast(rets: pd.DataFrame, decay: float, min_history: int) -> list[
         for target in years + [years[-1] + 1]:
             hist = g[g.m < target * 12]
             n = len(hist)
-            if n < min_history:
+            if n == 0:
                 continue
             r = hist.monthly_return.to_numpy(float)
             sd = float(np.std(r, ddof=1)) if n >= 2 else None
@@ -36,6 +36,8 @@ def _brute_forecast(rets: pd.DataFrame, decay: float, min_history: int) -> list[
             ewma = math.sqrt(float(np.sum(w * r * r) / np.sum(w)))
             own = g[g.m // 12 == target].monthly_return.to_numpy(float)
             realized = float(np.std(own, ddof=1)) if len(own) >= 2 else None
+            if n < min_history:
+                sd = ewma = None
             out.append((symbol, int(target), n, sd, ewma, len(own), realized))
     return out
 
@@ -57,6 +59,24 @@ def test_volatility_forecast_small_series(spark):
     assert_same_rows([tuple(r) for r in models.volatility_forecast(df, decay=0.9, min_history=1).collect()], expected)
 
 
+def test_forecast_of_equal_returns_is_zero(spark):
+    rows = [("A", f"{2018 + m // 12}-{m % 12 + 1:02d}", 0.1) for m in range(30)]
+    got = models.volatility_forecast(spark.createDataFrame(rows, RETURN_SCHEMA)).collect()
+    assert [r.n_history_months for r in got] == [12, 24, 30]
+    assert all(r.historical_volatility < 1e-15 for r in got)
+
+
+def test_forecast_error_matches_brute_force(spark, data_root):
+    forecasts = models.volatility_forecast(reports.monthly_returns(spark, f"{data_root}/sf0.01"))
+    rows = forecasts.toPandas()
+    expected = []
+    for method in ("historical", "ewma"):
+        error = (rows[f"{method}_volatility"] - rows.realized_volatility).dropna()
+        expected.append((method, len(error), error.mean(), error.abs().mean(), math.sqrt((error**2).mean())))
+    assert expected[0][1] > 0
+    assert_same_rows([tuple(r) for r in models.volatility_forecast_error(forecasts).collect()], expected, rel=1e-7)
+
+
 def _alternating(spark, n_symbols=30, months=48):
     rng = np.random.default_rng(3)
     rows = []

@@ -30,6 +30,8 @@ VOLATILITY_OUTPUT_SCHEMA = "symbol string, volatility double, eligible boolean"
 WATERMARK_OUTPUT_SCHEMA = "symbol string, year_month string, monthly_return double, n_late bigint"
 
 _EPOCH = np.datetime64("1970-01-01", "D")
+#: An epoch day before every trade day: nothing has arrived yet.
+NO_DAY = -(10**9)
 
 
 def _month_of(days: np.ndarray) -> np.ndarray:
@@ -153,19 +155,18 @@ def watermarked_returns(lateness_days: int):
         rows = rows.drop_duplicates(["file_name", "line_no"])
         rows["month"] = _month_of(rows["trade_day"].to_numpy())
         touched = set(int(m) for m in np.unique(rows["month"].to_numpy()))
-        for _, group in rows.groupby("received_at", sort=True):
-            days = group["trade_day"].to_numpy()
-            months = group["month"].to_numpy()
-            if max_day is None:
-                kept = np.ones(len(group), dtype=bool)
-            else:
-                kept = _month_end_days(months) >= max_day - lateness_days
-            dropped, counts = np.unique(months[~kept], return_counts=True)
-            for m, n in zip(dropped, counts):
+        rows = rows.dropna(subset=["received_at"])
+        if len(rows):
+            # A line is late if lines of earlier instants had moved the newest day too far on.
+            start = NO_DAY if max_day is None else max_day
+            newest = rows.groupby("received_at")["trade_day"].max().cummax().clip(lower=start)
+            before = rows["received_at"].map(newest.shift(fill_value=start)).to_numpy()
+            months = rows["month"].to_numpy()
+            kept = _month_end_days(months) >= before - lateness_days
+            for m, n in zip(*np.unique(months[~kept], return_counts=True)):
                 late[int(m)] = late.get(int(m), 0) + int(n)
-            _fold(book, days[kept], group["adj_close"].to_numpy()[kept])
-            group_max = int(days.max())
-            max_day = group_max if max_day is None else max(max_day, group_max)
+            _fold(book, rows["trade_day"].to_numpy()[kept], rows["adj_close"].to_numpy()[kept])
+            max_day = int(newest.iloc[-1])
         late_months = sorted(late)
         state.update(_endpoint_state(book) + (late_months, [late[m] for m in late_months], max_day))
         out = sorted(touched)

@@ -35,9 +35,22 @@ def _month_number(ym: Column) -> Column:
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int") - 1
 
 
-def _sample_sd(n: Column, s1: Column, s2: Column) -> Column:
-    var = (s2 - s1 * s1 / n) / (n - 1)
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+def _deviation(years: Column) -> Column:
+    """Sample standard deviation of the months behind an array of yearly
+    counts, means and sums of squared deviations; NULL for fewer than two.
+    Merging deviations keeps equal returns at zero, where subtracting two
+    large sums would not."""
+
+    def merged(all_: Column, year: Column) -> Column:
+        n, gap = all_["n"] + year["n"], year["mean"] - all_["mean"]
+        return F.struct(
+            n.alias("n"),
+            (all_["mean"] + gap * year["n"] / n).alias("mean"),
+            (all_["squares"] + year["squares"] + gap * gap * all_["n"] * year["n"] / n).alias("squares"),
+        )
+
+    none = F.struct(*(F.lit(0.0).alias(name) for name in ("n", "mean", "squares")))
+    return F.aggregate(years, none, merged, lambda all_: F.when(all_["n"] >= 2, F.sqrt(all_["squares"] / (all_["n"] - 1))))
 
 
 def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_history: int = DEFAULT_MIN_HISTORY) -> DataFrame:
@@ -50,7 +63,8 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
     weighted one (RiskMetrics style, zero mean, weight ``decay`` per month of
     age).  ``realized_volatility`` is the sample standard deviation of the
     year's own months, NULL when fewer than two, so forecast error can be
-    measured on history.  Rows need ``min_history`` earlier months.
+    measured on history.  With fewer than ``min_history`` earlier months both
+    forecasts are NULL.
 
     Columns: ``symbol, forecast_year, n_history_months, historical_volatility,
     ewma_volatility, n_realized_months, realized_volatility``.
@@ -65,8 +79,9 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
     age = (year * 12 + 11 - F.col("m")).cast("double")
     yearly = rets.groupBy("symbol", year.alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("r").alias("s1"),
-        F.sum(F.col("r") * F.col("r")).alias("s2"),
+        F.struct(
+            F.count("r").cast("double").alias("n"), F.avg("r").alias("mean"), (F.var_pop("r") * F.count("r")).alias("squares")
+        ).alias("moments"),
         F.sum(F.pow(F.lit(decay), age) * F.col("r") * F.col("r")).alias("e2"),
         F.sum(F.pow(F.lit(decay), age)).alias("ew"),
     )
@@ -79,13 +94,15 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
     # running sum back by decay^(12 (Y - 1 - base)).
     base = F.min("year").over(by_symbol)
     shift = F.pow(F.lit(decay), F.lit(-12.0) * (F.col("year") - base))
-    cols = ("n", "s1", "s2", "e2", "ew")
+    cols = ("n", "e2", "ew")
     staged = yearly.select(
         "*",
         base.alias("base"),
         F.max("year").over(by_symbol).alias("last_year"),
         *[F.sum(F.col(c) * (shift if c in ("e2", "ew") else F.lit(1))).over(before).alias(f"b_{c}") for c in cols],
         *[F.sum(F.col(c) * (shift if c in ("e2", "ew") else F.lit(1))).over(through).alias(f"t_{c}") for c in cols],
+        F.collect_list("moments").over(before).alias("b_moments"),
+        F.collect_list("moments").over(through).alias("t_moments"),
     )
 
     def forecast(target: Column, prefix: str, realized: bool) -> Column:
@@ -94,10 +111,12 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
         return F.struct(
             target.alias("forecast_year"),
             n.alias("n_history_months"),
-            _sample_sd(n, F.col(f"{prefix}_s1"), F.col(f"{prefix}_s2")).alias("historical_volatility"),
-            F.sqrt(F.col(f"{prefix}_e2") * unshift / (F.col(f"{prefix}_ew") * unshift)).alias("ewma_volatility"),
+            F.when(n >= min_history, _deviation(F.col(f"{prefix}_moments"))).alias("historical_volatility"),
+            F.when(n >= min_history, F.sqrt(F.col(f"{prefix}_e2") * unshift / (F.col(f"{prefix}_ew") * unshift))).alias(
+                "ewma_volatility"
+            ),
             (F.col("n") if realized else F.lit(0)).cast("bigint").alias("n_realized_months"),
-            (_sample_sd(F.col("n"), F.col("s1"), F.col("s2")) if realized else F.lit(None).cast("double")).alias(
+            (_deviation(F.array("moments")) if realized else F.lit(None).cast("double")).alias(
                 "realized_volatility"
             ),
         )
@@ -108,7 +127,34 @@ def volatility_forecast(returns: DataFrame, decay: float = DEFAULT_DECAY, min_hi
     return (
         staged.select("symbol", F.explode(rows).alias("f"))
         .select("symbol", "f.*")
-        .filter(F.col("n_history_months") >= min_history)
+        .filter(F.col("n_history_months") > 0)
+    )
+
+
+def volatility_forecast_error(forecasts: DataFrame) -> DataFrame:
+    """How far each forecast method was from the realized volatility, over all
+    symbols and years that have both.
+
+    Columns: ``method`` (historical or ewma), ``n_forecasts``, ``mean_error``
+    (positive where the forecast was too high), ``mean_absolute_error`` and
+    ``root_mean_squared_error``.  A method without such years has no row.
+    """
+    methods = F.array(
+        *(
+            F.struct(F.lit(name).alias("method"), (F.col(f"{name}_volatility") - F.col("realized_volatility")).alias("error"))
+            for name in ("historical", "ewma")
+        )
+    )
+    return (
+        forecasts.select(F.inline(methods))
+        .where(F.col("error").isNotNull())
+        .groupBy("method")
+        .agg(
+            F.count("error").alias("n_forecasts"),
+            F.avg("error").alias("mean_error"),
+            F.avg(F.abs("error")).alias("mean_absolute_error"),
+            F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("root_mean_squared_error"),
+        )
     )
 
 
@@ -212,8 +258,8 @@ def symbol_clusters(profiles: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int =
     the distance being to the cluster centre in standardized units.  With
     fewer than k distinct profiles there are that many clusters.
     """
-    # k-means needs at least k distinct points; a small universe gets fewer
-    # clusters rather than an error.
+    # Spark's k-means can fail with fewer than k distinct points; a small
+    # universe gets fewer clusters rather than an error.
     distinct_points = profiles.select(*PROFILE_FEATURES).distinct().count()
     if distinct_points == 0:
         return profiles.sparkSession.createDataFrame(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from voltext.functions.text import tokens
 from voltext.operators import coverage, market, models, ranking, returns, words
 from voltext.session import reliable_checkpoint
 from voltext.sources import prices as price_source
@@ -286,6 +287,11 @@ def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.volatility_forecast(_returns(spark, tables_dir))
 
 
+def volatility_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of each forecast method against the realized volatility."""
+    return models.volatility_forecast_error(volatility_forecast(spark, tables_dir))
+
+
 def return_sign_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of a logistic model of next month's return sign, held-out
     months marked ``test``."""
@@ -365,8 +371,10 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-pass estimate of the number of distinct words."""
-    return words.approx_distinct_words(_tokens(spark, tables_dir).select("word"))
+    """One-pass estimate of the number of distinct words.  Repeated lines add
+    no new word, so they are not removed first."""
+    lines = table(spark, tables_dir, "text_lines")
+    return words.approx_distinct_words(lines.select(F.explode(tokens("line")).alias("word")))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
