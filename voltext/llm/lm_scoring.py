@@ -11,12 +11,15 @@ gets a node of its own if it makes up at least one part in ``RESOLUTION`` of
 the corpus, which bounds the tree at any corpus size; what its rarer
 extensions have in common is coded by a node for the rest.  The finished tree
 is a table of code lengths, so scoring is a walk of ``DEPTH`` lookups a byte.
+
+The word frequencies beside it tell tokens apart by 64-bit hashes: among a
+hundred million distinct words, the odds that any two share one are below one
+in three thousand.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,12 +33,14 @@ from voltext.session import stored
 
 DEPTH = 6
 RESOLUTION = 32_768
-#: Words with at least this share of all tokens are looked up inside tasks.
-FREQUENT = 300_000
+#: Words that make up one token in this many are looked up inside tasks.
+FREQUENT = 1_000_000
 END = b"\n"
 CHUNK = 1 << 14
-#: Distinct byte grams a task holds before it passes them on.
-HELD_GRAMS = 8_000_000
+#: Distinct byte grams, and distinct words, a task holds before it passes them on.
+HELD = 6_000_000
+#: Powers of an odd number, for the hashes of tokens.
+POWERS = np.cumprod(np.full(1024, 0x9E3779B97F4A7C15, np.uint64))
 LOG2_10 = math.log2(10)
 
 
@@ -44,6 +49,21 @@ def modelled(text: bytes) -> np.ndarray:
     return np.frombuffer(END * DEPTH + b" ".join([*words, END]), np.uint8)
 
 
+def token_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each token of a modelled text, its end last: a polynomial in
+    the bytes of the token, modulo 2**64."""
+    text = data[DEPTH:]
+    starts = np.concatenate([[0], np.flatnonzero(text[:-1] == 32) + 1])
+    lengths = np.diff(starts, append=len(text))
+    longest = lengths.max()
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, POWERS[0]))
+    places = np.arange(len(text))
+    places -= np.repeat(starts, lengths)
+    terms = powers.take(places)
+    terms *= text
+    return np.add.reduceat(terms, starts).view(np.int64)
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """ln of the gamma function for x > 0, by Stirling's series at x + 6."""
     shift = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
@@ -78,9 +98,9 @@ class ContextTree:
     step: np.ndarray
     bits: np.ndarray  # code length of each byte where the walk ends
 
-    def code_length(self, text: bytes) -> float:
-        """Bits for the text, its end included."""
-        data, total = modelled(text).astype(np.int64), 0.0
+    def code_length(self, data: np.ndarray) -> float:
+        """Bits for a modelled text, its end included."""
+        total = 0.0
         letters, width, nodes = self.letter[data], self.step.shape[1], len(self.bits)
         step, bits = self.step.reshape(-1), self.bits.reshape(-1)
         for start in range(0, len(data) - DEPTH, CHUNK):
@@ -146,40 +166,59 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
     return ContextTree(*walks(nodes, parent), reach[:, 256:].copy())
 
 
-def _byte_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each DEPTH bytes with the next one, summed over the task as
-    far as HELD_GRAMS allows."""
-    schema = pa.schema([("gram", pa.int64()), ("n", pa.int64())])
-    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    held, size = [], 0
+class Tally:
+    """Counts of 64-bit codes, summed as they come."""
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        new, times = np.unique(np.concatenate(held), return_counts=True)
-        place = np.searchsorted(grams, new)
-        old = np.zeros(len(new), bool)
-        old[place < len(grams)] = grams[place[place < len(grams)]] == new[place < len(grams)]
-        counts[place[old]] += times[old]
-        return np.insert(grams, place[~old], new[~old]), np.insert(counts, place[~old], times[~old])
+    def __init__(self) -> None:
+        self.codes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
 
+    def add(self, codes: np.ndarray) -> None:
+        self.waiting.append(codes)
+        self.size += len(codes)
+        if self.size > HELD // 2:
+            self.merge()
+
+    def merge(self) -> None:
+        if not self.waiting:
+            return
+        new, times = np.unique(np.concatenate(self.waiting), return_counts=True)
+        self.waiting, self.size = [], 0
+        place = np.searchsorted(self.codes, new)
+        old = np.zeros(len(new), bool)
+        inside = place < len(self.codes)
+        old[inside] = self.codes[place[inside]] == new[inside]
+        self.counts[place[old]] += times[old]
+        self.codes = np.insert(self.codes, place[~old], new[~old])
+        self.counts = np.insert(self.counts, place[~old], times[~old])
+
+    def passed_on(self, is_word: bool) -> Iterator[pa.RecordBatch]:
+        """All counts so far as Arrow batches; the tally is empty afterwards."""
+        self.merge()
+        for start in range(0, len(self.codes), 1_000_000):
+            codes, counts = (pa.array(values[start : start + 1_000_000]) for values in (self.codes, self.counts))
+            kind = pa.array(np.full(len(codes), is_word))
+            yield pa.RecordBatch.from_arrays([kind, codes, counts], names=["is_word", "code", "n"])
+        self.codes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each token, and of each DEPTH bytes with the next one."""
+    words, grams = Tally(), Tally()
     for (text,) in rows_of(batches, "text"):
         data = modelled(text)
+        words.add(token_hashes(data))
         run = np.zeros(len(data) - DEPTH, np.int64)
         for place in range(DEPTH + 1):
             run <<= 8
             run |= data[place : len(data) - DEPTH + place]
-        held.append(run)
-        size += len(run)
-        if size > HELD_GRAMS // 2:
-            grams, counts = merged()
-            held, size = [], 0
-            if len(grams) > HELD_GRAMS:
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], schema=schema)
-                grams, counts = grams[:0], counts[:0]
-    if held:
-        grams, counts = merged()
-    for start in range(0, len(grams), 1_000_000):
-        part = slice(start, start + 1_000_000)
-        yield pa.RecordBatch.from_arrays([pa.array(grams[part]), pa.array(counts[part])], schema=schema)
+        grams.add(run)
+        for tally in (words, grams):
+            if len(tally.codes) > HELD:
+                yield from tally.passed_on(tally is words)
+    yield from words.passed_on(True)
+    yield from grams.passed_on(False)
 
 
 def _shortened(grams: DataFrame, depths: range) -> DataFrame:
@@ -192,10 +231,9 @@ def _shortened(grams: DataFrame, depths: range) -> DataFrame:
     )
 
 
-def train_tree(texts: DataFrame) -> ContextTree:
-    """Count all training texts and build the tree from the frequent contexts."""
-    whole = texts.mapInArrow(_byte_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    whole = stored(whole, "byte-grams")
+def train_tree(whole: DataFrame) -> ContextTree:
+    """The tree of the frequent contexts, from the columns gram and n: how
+    often each DEPTH bytes are followed by the last one."""
     total = whole.agg(F.sum("n")).first()[0] or 0
     # The short contexts are summed from a table that is already much smaller.
     middle = stored(_shortened(whole, range(DEPTH - 1, DEPTH)), "shorter-byte-grams")
@@ -211,42 +249,23 @@ def train_tree(texts: DataFrame) -> ContextTree:
     return build_tree(*(rows[name].to_numpy(np.int64) for name in ("depth", "gram", "n")))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
-    counts: Counter = Counter()
-    for (text,) in rows_of(batches, "text"):
-        counts.update(text.lower().split())
-        counts[END] += 1
-        if len(counts) > 200_000:
-            yield from batches_of(counts.items(), schema, 50_000)
-            counts.clear()
-    yield from batches_of(counts.items(), schema, 50_000)
-
-
 def _text_scores(model):
-    names = [("doc_order", pa.int64()), ("text_key", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())]
-    schema = pa.schema([*names, ("known", pa.int64()), ("log_counts", pa.float64()), ("score", pa.float64())])
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tree, frequent = model.value
-        for doc_order, text_key, held_out, text in rows_of(batches, "doc_order", "text_key", "held_out", "text"):
-            words = [*text.lower().split(), END]
-            found = [frequent[word] for word in words if word in frequent]
-            yield doc_order, text_key, held_out, len(words), len(found), math.fsum(found), -tree.code_length(text) / LOG2_10
-
-    return lambda batches: batches_of(rows(batches), schema)
-
-
-def _other_words(model):
-    schema = pa.schema([("doc_order", pa.int64()), ("text_key", pa.int64()), ("word", pa.binary()), ("times", pa.int32())])
+    numbers = [(name, pa.int64()) for name in ("n_tokens", "known")] + [(name, pa.float64()) for name in ("log_counts", "score")]
+    others = [("others", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+    schema = pa.schema([("doc_order", pa.int64()), ("held_out", pa.bool_()), *numbers, *others])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        frequent = model.value[1]
-        for doc_order, text_key, text in rows_of(batches, "doc_order", "text_key", "text"):
-            counts = Counter(word for word in [*text.lower().split(), END] if word not in frequent)
-            yield from ((doc_order, text_key, word, n) for word, n in counts.items())
+        tree, frequent, log_counts = model.value
+        for doc_order, held_out, text in rows_of(batches, "doc_order", "held_out", "text"):
+            data = modelled(text)
+            tokens = token_hashes(data)
+            place = np.searchsorted(frequent, tokens)
+            known = frequent.take(place, mode="clip") == tokens if len(frequent) else np.zeros(len(tokens), bool)
+            others, times = np.unique(tokens[~known], return_counts=True)
+            found = log_counts[place[known]]
+            yield doc_order, held_out, len(tokens), len(found), found.sum(), -tree.code_length(data) / LOG2_10, others, times
 
-    return lambda batches: batches_of(rows(batches), schema)
+    return lambda batches: batches_of(rows(batches), schema, 1_000)
 
 
 def score_texts(docs: DataFrame, held_out: Callable[[Column], Column]) -> DataFrame:
@@ -259,29 +278,27 @@ def score_texts(docs: DataFrame, held_out: Callable[[Column], Column]) -> DataFr
     """
     texts = identified_texts(docs).withColumn("held_out", held_out(doc_id_of_order()))
     training = texts.where(~F.col("held_out")).select("text")
-    counts = stored(
-        training.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
-    )
-    tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = training.mapInArrow(_tallies, "is_word boolean, code long, n long").groupBy("is_word", "code").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "token-and-gram-counts")
+    words = counts.where("is_word").select(F.col("code").alias("other"), "n")
+    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # No more than FREQUENT words can have this share of all tokens.
-    frequent = counts.where(F.col("n") >= max(1, tokens / FREQUENT)).collect()
-    known = {bytes(row.word): math.log10(row.n + 1) for row in frequent}
-    model = docs.sparkSession.sparkContext.broadcast((train_tree(training), known))
-    scored = texts.mapInArrow(
-        _text_scores(model),
-        "doc_order long, text_key long, held_out boolean, n_tokens long, known long, log_counts double, score double",
-    )
+    frequent = words.where(F.col("n") >= max(1, tokens / FREQUENT)).orderBy("other").toPandas()
+    tree = train_tree(counts.where("NOT is_word").select(F.col("code").alias("gram"), "n"))
+    known = frequent["other"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + 1)
+    model = docs.sparkSession.sparkContext.broadcast((tree, *known))
+    columns = "doc_order long, held_out boolean, n_tokens long, known long, log_counts double, score double, others array<long>, times array<long>"
+    scored = texts.mapInArrow(_text_scores(model), columns).withColumn("row_no", F.monotonically_increasing_id())
+    scored = stored(scored, "text-scores")
     others = (
-        texts.mapInArrow(_other_words(model), "doc_order long, text_key long, word binary, times int")
-        .join(counts, "word")
-        .groupBy("word", "doc_order", "text_key")  # a repeated row counts once
-        .agg(F.max("times").alias("times"), F.max("n").alias("n"))
-        .groupBy("doc_order", "text_key")
+        scored.select("row_no", F.inline(F.arrays_zip(F.col("others").alias("other"), F.col("times").alias("times"))))
+        .join(words, "other")
+        .groupBy("row_no")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log_counts"))
     )
     zero = F.lit(0)
     base = F.col("log_counts") + F.coalesce("more_log_counts", zero) - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)
-    return scored.join(others, ["doc_order", "text_key"], "left").select(
+    return scored.join(others, "row_no", "left").select(
         doc_id_of_order(),
         "held_out",
         "n_tokens",
