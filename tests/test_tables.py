@@ -4,6 +4,7 @@ and batch merges that must not depend on the batch split or repetition."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import uuid
 
 import pytest
@@ -79,6 +80,37 @@ def test_upsert_null_arrival_only(spark, scratch):
     assert _upsert(spark, scratch, [rows[:1], rows[1:]]) == [("EF", dt.date(2024, 1, 5), 3.0, None)]
 
 
+def test_repeating_a_stopped_merge_restores_its_months(spark, scratch):
+    """A stop can leave the months of a batch out of the table.  Here a fresh
+    table folder beside a full history stands for that state."""
+    table_dir = f"{scratch}/stopped-{uuid.uuid4().hex}"
+    batches = [spark.createDataFrame(rows, LINE_SCHEMA) for rows in (PRICE_ROWS[:5], PRICE_ROWS[5:])]
+    for i, batch in enumerate(batches):
+        tables.merge_price_batch(spark, batch, table_dir, f"{table_dir}-q", str(i))
+    expected = sorted(tuple(r) for r in tables.read_upserted_prices(spark, table_dir).collect())
+    again = f"{scratch}/again-{uuid.uuid4().hex}"
+    shutil.copytree(tables.history_path(table_dir), tables.history_path(again))
+    tables.merge_price_batch(spark, batches[1], again, f"{again}-q", "1")
+    assert sorted(tuple(r) for r in tables.read_upserted_prices(spark, again).collect()) == expected
+
+
+def test_price_table_as_of_an_earlier_time(spark, scratch):
+    table_dir = f"{scratch}/as-of-{uuid.uuid4().hex}"
+    for i, rows in enumerate([PRICE_ROWS[3:], PRICE_ROWS[:3]]):
+        tables.merge_price_batch(spark, spark.createDataFrame(rows, LINE_SCHEMA), table_dir, f"{table_dir}-q", str(i))
+
+    def at(time):
+        return sorted(tuple(r) for r in tables.price_table_as_of(spark, table_dir, time).collect())
+
+    # Before the correction of the 9th, and before the price of the 3rd came.
+    assert at(_t(2, 20)) == [
+        ("AB", dt.date(2024, 1, 2), 10.0, _t(2, 20)),
+        ("AB", dt.date(2024, 1, 3), 12.0, None),
+        ("CD-WS", dt.date(2023, 12, 29), 6.0, _t(1)),
+    ]
+    assert at("2030-01-01") == sorted(tuple(r) for r in tables.read_upserted_prices(spark, table_dir).collect())
+
+
 TEXT_SCHEMA = "file_name string, line_no bigint, line string"
 TEXT_ROWS = {
     "a.txt": [("a.txt", 1, "the cat"), ("a.txt", 2, ""), ("a.txt", 3, "The  cat\tsat")],

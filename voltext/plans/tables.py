@@ -1,12 +1,14 @@
 """Stored tables that are loaded once and then kept current batch by batch.
 
 ``load_price_table`` writes the typed daily price table from price lines in
-one pass.  ``merge_price_batch`` folds newly arrived lines into it: the
-table is partitioned by trade month, so a merge reads and rewrites only the
-months the batch touches (dynamic partition overwrite), never the whole
-history.  The winner of a day is a maximum over ``(received_at, adj_close)``,
-which is commutative and idempotent, so any split into batches and any
-repetition of a batch give the same table.
+one pass.  ``merge_price_batch`` folds newly arrived lines into an upserted
+table: the batch's prices are first added to a history folder beside it, which
+keeps replaced prices too, and the trade months that the batch touches are then
+rebuilt from that history.  The winner of a day is a maximum over
+``(received_at, adj_close)``, which is commutative and idempotent, so any split
+into batches and any repetition of a batch give the same table.  Repeating a
+batch whose merge was stopped mends whatever the stop left behind.
+``price_table_as_of`` reads the table as it stood at an earlier time.
 
 ``merge_word_counts`` keeps a word-count table plus the ledger of files
 already counted.  Each merge publishes a new snapshot folder holding both,
@@ -16,6 +18,7 @@ merge leaves only a hidden attempt folder behind.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,7 @@ PRICE_TABLE_SCHEMA = (
     "symbol string, trade_date date, adj_close double, n_lines bigint, last_received_at timestamp, trade_month string"
 )
 UPSERT_SCHEMA = "symbol string, trade_date date, adj_close double, received_at timestamp, trade_month string"
+HISTORY_SCHEMA = f"{UPSERT_SCHEMA}, batch_id string"
 SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -105,15 +109,17 @@ def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- batch upsert ------------------------------------------------------------
 
 
-def latest_prices(lines: DataFrame) -> DataFrame:
-    """Per symbol and day the price of the latest-arrived valid line
-    (``symbol, trade_date, adj_close, received_at``).  A NULL arrival time
-    is older than any time; on equal times the larger price wins."""
+def arrived_prices(lines: DataFrame) -> DataFrame:
+    """Per symbol, day and arrival time the largest valid price: ``symbol,
+    trade_date, adj_close, received_at``."""
     valid = price_source.valid_price_lines(lines.select("file_name", "line", "received_at"))
-    return _winners(valid.select(*UPSERT_COLUMNS))
+    largest = valid.groupBy("symbol", "trade_date", "received_at").agg(F.max("adj_close").alias("adj_close"))
+    return largest.select(*UPSERT_COLUMNS)
 
 
 def _winners(rows: DataFrame) -> DataFrame:
+    """Per symbol and day the price that arrived last.  A NULL arrival time is
+    older than any time; on equal times the larger price wins."""
     # Struct order puts a NULL field first, so the maximum of
     # (received_at, adj_close) is the latest line, then the largest price.
     best = F.max(F.struct("received_at", "adj_close")).alias("best")
@@ -122,37 +128,50 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def history_path(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}-history"
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df``, replacing only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 def merge_price_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str, quarantine_dir: str, batch_id: str) -> None:
     """Merge one batch of arrived price lines into the table at ``table_dir``
     by ``(symbol, trade_date)``.
 
-    Only the trade months present in the batch are read and rewritten.  The
-    batch's malformed data lines are written to
-    ``quarantine_dir/batch_id=<batch_id>``, replacing an earlier copy of the
-    same batch, so merging a batch twice changes nothing.
+    Only the trade months present in the batch are read and rewritten, from
+    the history of all batches in ``history_path(table_dir)``.  The batch's
+    malformed data lines are written to ``quarantine_dir/batch_id=<batch_id>``.
+    Both replace an earlier copy of the same batch, so merging a batch twice
+    changes nothing.  If a merge is stopped, its months may be missing from the
+    table until the batch is merged again; the history loses nothing of other
+    batches.
     """
-    winners = reliable_checkpoint(_by_month(latest_prices(batch_lines)))
+    arrived = reliable_checkpoint(_by_month(arrived_prices(batch_lines)))
     quarantine = price_source.price_line_quarantine(distinct_lines(batch_lines.select("file_name", "line_no", "line")))
     quarantine.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch_id={batch_id}")
     # The touched months are bounded by the calendar (a few hundred values),
-    # so they can drive partition pruning of the stored table.
-    months = [r[0] for r in winners.select(MONTH_PARTITION).distinct().collect()]
+    # so they can drive partition pruning of the history.
+    months = [r[0] for r in arrived.select(MONTH_PARTITION).distinct().collect()]
     if not months:
         return
-    hpath, fs = hadoop_path(spark, table_dir)
-    if not fs.exists(hpath):
-        attempt = attempt_path(table_dir)
-        winners.write.partitionBy(MONTH_PARTITION).parquet(attempt)
-        publish(spark, attempt, table_dir)
-        return
-    stored = spark.read.schema(UPSERT_SCHEMA).parquet(table_dir).filter(F.col(MONTH_PARTITION).isin(months))
-    merged = _winners(stored.select(*UPSERT_COLUMNS).unionByName(winners.select(*UPSERT_COLUMNS)))
-    # The merged months are materialized apart from the table before the
-    # overwrite replaces them, and a lost task recomputes from that copy.
-    merged = reliable_checkpoint(_by_month(merged))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(
-        table_dir
-    )
+    _overwrite_partitions(arrived.withColumn("batch_id", F.lit(batch_id)), history_path(table_dir), MONTH_PARTITION, "batch_id")
+    merged = _winners(_price_history(spark, table_dir).filter(F.col(MONTH_PARTITION).isin(months)))
+    _overwrite_partitions(_by_month(merged), table_dir, MONTH_PARTITION)
+
+
+def _price_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path(table_dir))
+
+
+def price_table_as_of(spark: SparkSession, table_dir: str, as_of: dt.datetime | str) -> DataFrame:
+    """The upserted price table as it stood at the arrival time ``as_of``:
+    prices that arrived later are left out, replaced ones are back.  Lines
+    without an arrival time count as older than any time."""
+    known = F.col("received_at").isNull() | (F.col("received_at") <= F.lit(as_of).cast("timestamp"))
+    return _winners(_price_history(spark, table_dir).filter(known))
 
 
 def read_upserted_prices(spark: SparkSession, table_dir: str) -> DataFrame:
