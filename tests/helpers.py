@@ -11,6 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "price_lines",
+    "split_events",
     "text_lines",
     "return_lines",
     "volatility_lines",

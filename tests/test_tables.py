@@ -10,6 +10,7 @@ import uuid
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_rows
+from voltext.operators.splits import split_adjusted
 from voltext.plans import tables
 from voltext.plans.tables_sql import TABLE_SQL
 
@@ -23,6 +24,28 @@ def test_price_table_load_matches_sql(spark, data_root, folder):
     assert_same_rows(actual, duckdb_rows(TABLE_SQL["price_table_load"], path))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_split_adjusted_prices_match_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    actual = [tuple(r) for r in tables.split_adjusted_prices(spark, path).collect()]
+    assert_same_rows(actual, duckdb_rows(TABLE_SQL["split_adjustment_job"], path))
+
+
+def test_only_missing_splits_change_prices(spark):
+    """Made-up prices: A halves on the 3rd without adjustment, B is adjusted,
+    and A's first record of the split has a wrong factor."""
+    prices = spark.createDataFrame(
+        [(s, dt.date(2024, 1, day), p) for s, day, p in [("A", 1, 10.0), ("A", 2, 12.0), ("A", 4, 6.0), ("B", 2, 5.0), ("B", 3, 5.1)]],
+        "symbol string, trade_date date, adj_close double",
+    )
+    events = spark.createDataFrame(
+        [(1, "A", dt.date(2024, 1, 3), 20.0), (2, "A", dt.date(2024, 1, 3), 0.5), (3, "B", dt.date(2024, 1, 3), 0.5), (4, "C", dt.date(2024, 1, 3), 2.0)],
+        "event_id long, symbol string, ex_date date, price_factor double",
+    )
+    got = {(r.symbol, r.trade_date.day): (r.adj_close, r.factor) for r in split_adjusted(prices, events).collect()}
+    assert got == {("A", 1): (5.0, 0.5), ("A", 2): (6.0, 0.5), ("A", 4): (6.0, 1.0), ("B", 2): (5.0, 1.0), ("B", 3): (5.1, 1.0)}
+
+
 def _t(day, hour=0):
     return dt.datetime(2024, 1, day, hour)
 

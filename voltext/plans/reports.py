@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from voltext.functions.text import tokens
-from voltext.operators import coverage, market, models, ranking, returns, words
+from voltext.operators import coverage, market, models, ranking, returns, splits, words
 from voltext.session import reliable_checkpoint
 from voltext.sources import prices as price_source
 from voltext.sources import stages
@@ -380,3 +380,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate hundred most frequent words with bounded memory."""
     return words.approx_top_words(_tokens(spark, tables_dir).select("word"), 100)
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return splits.max_drawdown(_prices(spark, tables_dir))

@@ -104,6 +104,27 @@ FROM {ranked} WHERE pos <= 10 OR pos > greatest(10, n - 10)"""
 
 READ_PRICES_SQL = PRICES_CTE + " SELECT symbol, trade_date, adj_close FROM prices"
 
+MAX_DRAWDOWN_SQL = (
+    PRICES_CTE
+    + """, falls AS (
+  SELECT symbol, trade_date, adj_close, max(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS peak
+  FROM prices WHERE adj_close > 0
+), deepest AS (
+  SELECT symbol, max(1 - adj_close / peak) AS max_drawdown FROM falls GROUP BY symbol
+), troughs AS (
+  SELECT symbol, min(trade_date) AS trough_date, arg_min(peak, trade_date) AS peak
+  FROM falls JOIN deepest USING (symbol)
+  WHERE round(1 - adj_close / peak, 9) = round(max_drawdown, 9) AND round(max_drawdown, 9) > 0
+  GROUP BY symbol
+)
+SELECT d.symbol, d.max_drawdown,
+       max(f.trade_date) FILTER (WHERE f.trade_date < t.trough_date AND f.adj_close = t.peak) AS peak_date,
+       any_value(t.trough_date) AS trough_date,
+       min(f.trade_date) FILTER (WHERE f.trade_date > t.trough_date AND f.adj_close >= t.peak) AS recovery_date
+FROM deepest d JOIN falls f USING (symbol) LEFT JOIN troughs t USING (symbol)
+GROUP BY d.symbol, d.max_drawdown"""
+)
+
 PRICE_LINE_QUARANTINE_SQL = (
     "WITH"
     + _CLASSIFIED_PRICE_LINES
@@ -423,6 +444,7 @@ GROUP BY word"""
 # Report name -> reference SQL.
 REPORT_SQL = {
     "read_prices": READ_PRICES_SQL,
+    "max_drawdown": MAX_DRAWDOWN_SQL,
     "price_line_quarantine": PRICE_LINE_QUARANTINE_SQL,
     "price_file_summary": PRICE_FILE_SUMMARY_SQL,
     "duplicate_price_dates": DUPLICATE_PRICE_DATES_SQL,

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltext.operators import words
+from voltext.operators.splits import split_adjusted
 from voltext.session import reliable_checkpoint, scratch_path
 from voltext.sources import prices as price_source
 from voltext.sources.lines import distinct_lines
@@ -39,6 +40,7 @@ PRICE_TABLE_SCHEMA = (
     "symbol string, trade_date date, adj_close double, n_lines bigint, last_received_at timestamp, trade_month string"
 )
 UPSERT_SCHEMA = "symbol string, trade_date date, adj_close double, received_at timestamp, trade_month string"
+SPLIT_ADJUSTED_SCHEMA = "symbol string, trade_date date, adj_close double, factor double, trade_month string"
 HISTORY_SCHEMA = f"{UPSERT_SCHEMA}, batch_id string"
 SNAPSHOT_PREFIX = "snapshot="
 
@@ -83,9 +85,21 @@ def load_price_table(spark: SparkSession, lines: DataFrame, table_dir: str, quar
     """Write the whole typed price table to ``table_dir`` (partitioned by
     trade month) and the malformed data lines to ``quarantine_dir``.  Both
     folders must be absent; each is published only when complete."""
+    _publish_prices(spark, price_table(lines), lines, table_dir, quarantine_dir)
+
+
+def write_split_adjusted(spark: SparkSession, lines: DataFrame, events: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Write the daily prices, corrected for the splits of ``events`` that they
+    lack, and the malformed data lines, both as ``load_price_table`` does."""
+    # Read for the jumps around splits and again for the correction.
+    prices = reliable_checkpoint(price_source.read_prices(lines))
+    _publish_prices(spark, split_adjusted(prices, events), lines, table_dir, quarantine_dir)
+
+
+def _publish_prices(spark: SparkSession, prices: DataFrame, lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     require_absent(spark, table_dir, quarantine_dir)
     attempt = attempt_path(table_dir)
-    _by_month(price_table(lines)).write.partitionBy(MONTH_PARTITION).parquet(attempt)
+    _by_month(prices).write.partitionBy(MONTH_PARTITION).parquet(attempt)
     quarantine_attempt = attempt_path(quarantine_dir)
     price_source.price_line_quarantine(distinct_lines(lines.select("file_name", "line_no", "line"))).write.parquet(quarantine_attempt)
     publish(spark, attempt, table_dir)
@@ -106,6 +120,15 @@ def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_price_table(spark, table_dir)
 
 
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the prices of ``tables_dir``, corrected by its ``split_events``,
+    to a fresh table under the shared checkpoint folder and return it."""
+    lines, events = (spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") for name in ("price_lines", "split_events"))
+    table_dir = scratch_path(spark, "split-adjusted")
+    write_split_adjusted(spark, lines, events, table_dir, f"{table_dir}-quarantine")
+    return spark.read.schema(SPLIT_ADJUSTED_SCHEMA).parquet(table_dir).drop(MONTH_PARTITION)
+
+
 # --- batch upsert ------------------------------------------------------------
 
 
