@@ -64,12 +64,31 @@ def test_scores_match_word_counts_and_prefer_known_text(spark):
     assert score[100] > score[101] + 5
 
 
+def code_lengths(gram, n):
+    top = lm_scoring.top_of_tree([nodes for _, nodes in lm_scoring.short_contexts(gram, n)])
+    return lm_scoring.code_lengths(gram, n, top)
+
+
 def test_next_byte_probabilities_sum_to_one():
-    data = lm_scoring.modelled(b"abracadabra abracadabra").astype(np.int64)
-    counts = {}
-    for i in range(lm_scoring.DEPTH, len(data)):
-        for depth in range(lm_scoring.DEPTH + 1):
-            gram = int.from_bytes(bytes(data[i - depth : i + 1].tolist()), "big")
-            counts[depth, gram] = counts.get((depth, gram), 0) + 1
-    tree = lm_scoring.build_tree(*(np.array(x) for x in ([d for d, _ in counts], [g for _, g in counts], list(counts.values()))))
-    assert np.allclose(np.exp2(-tree.bits.reshape(-1, 256).astype(float)).sum(axis=1), 1, atol=1e-4)
+    seen, n = np.unique(lm_scoring._grams(lm_scoring.modelled(b"abracadabra abracadabra")), return_counts=True)
+    contexts = np.unique([*(seen >> 8), int.from_bytes(b"xxabra", "big"), int.from_bytes(b"zzzzzz", "big")])
+    every = (contexts[:, None] << 8 | np.arange(256)).reshape(-1)
+    times = np.zeros(len(every))
+    times[np.searchsorted(every, seen)] = n
+    assert np.allclose(np.exp2(-code_lengths(every, times)).reshape(-1, 256).sum(axis=1), 1)
+
+
+def test_rare_contexts_keep_their_statistics_in_a_large_corpus():
+    """A context seen 50 times predicts its next byte, however much else there is."""
+    gram = np.array([int.from_bytes(text, "big") for text in (b"quartzy", b"common ", b"commons")])
+    assert code_lengths(gram, np.array([50.0, 1e9, 1e9]))[0] < 0.5
+
+
+def test_code_lengths_are_the_same_from_the_table_and_by_join(spark, monkeypatch):
+    rows = [(i, " ".join(RNG.choice(STEMS["xx"], 30))) for i in range(40)] + [(100, "new lorem")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for common in (lm_scoring.COMMON, 20, 0):
+        monkeypatch.setattr(lm_scoring, "COMMON", common)
+        scores.append([row.score for row in lm_scoring.score_texts(docs, lambda doc_id: doc_id >= 100).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1], atol=1e-3) and np.allclose(scores[0], scores[2], atol=1e-3)

@@ -6,11 +6,16 @@ decision has a Krichevsky-Trofimov estimate in each context of zero to
 ``DEPTH`` preceding bytes.  The weight of each depth comes from how well it
 coded the training corpus, by the usual recursion from the leaves to the root.
 
-Counts cover the whole training corpus and are summed in Spark.  A context
-gets a node of its own if it makes up at least one part in ``RESOLUTION`` of
-the corpus, which bounds the tree at any corpus size; what its rarer
-extensions have in common is coded by a node for the rest.  The finished tree
-is a table of code lengths, so scoring is a walk of ``DEPTH`` lookups a byte.
+Counts cover the whole training corpus and are summed in Spark.  Every context
+seen at least ``LEAST`` times has a node of its own, however large the corpus;
+what the single occurrences have in common is coded by a node for the rest,
+which also serves contexts that training never saw.
+
+The tree is never held in one place.  All contexts that end in the same
+``TOP + 1`` bytes are weighted together in one task, and only the contexts of up
+to ``TOP`` bytes, whose number is bounded, are joined at the driver.  The result
+is a stored table with the code length of every byte string of the corpus.
+Texts look the most common ones up inside tasks and join the others.
 
 The word frequencies beside it tell tokens apart by 64-bit hashes: among a
 hundred million distinct words, the odds that any two share one are below one
@@ -21,7 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +37,16 @@ from voltext.llm.tables import batches_of, doc_id_of_order, identified_texts, ro
 from voltext.session import stored
 
 DEPTH = 6
-RESOLUTION = 32_768
+LEAST = 2
+TOP = 2
 #: Words that make up one token in this many are looked up inside tasks.
 FREQUENT = 1_000_000
+#: Byte strings whose code lengths are looked up inside tasks, and the slots for them.
+COMMON = 3_000_000
+SLOT_BITS = 23
+#: Byte strings weighted at a time.
+FAMILIES = 1_000_000
 END = b"\n"
-CHUNK = 1 << 14
 #: Distinct byte grams, and distinct words, a task holds before it passes them on.
 HELD = 6_000_000
 #: Powers of an odd number, for the hashes of tokens.
@@ -71,15 +81,6 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary decisions above 256 byte counts."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for level in (128, 64, 32, 16, 8, 4, 2, 1):
-        tree[:, level : 2 * level] = tree[:, 2 * level : 4 * level : 2] + tree[:, 2 * level + 1 : 4 * level : 2]
-    return tree[:, 2:512:2], tree[:, 3:512:2]
-
-
 def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of a whole binary sequence."""
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
@@ -89,81 +90,110 @@ def kt_zero(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (zeros + 0.5) / (zeros + ones + 1)
 
 
-@dataclass
-class ContextTree:
-    """``step`` leads from a node and one more preceding byte to the next node.
-    A walk that has ended at node i stays at i + the number of nodes."""
-
-    letter: np.ndarray  # column of each byte in step; 0 for bytes without a node
-    step: np.ndarray
-    bits: np.ndarray  # code length of each byte where the walk ends
-
-    def code_length(self, data: np.ndarray) -> float:
-        """Bits for a modelled text, its end included."""
-        total = 0.0
-        letters, width, nodes = self.letter[data], self.step.shape[1], len(self.bits)
-        step, bits = self.step.reshape(-1), self.bits.reshape(-1)
-        for start in range(0, len(data) - DEPTH, CHUNK):
-            end = min(start + CHUNK, len(data) - DEPTH)
-            node = np.zeros(end - start, np.int64)
-            for back in range(1, DEPTH + 1):
-                node *= width
-                node += letters[start + DEPTH - back : end + DEPTH - back]
-                node[:] = step[node]
-            node[node >= nodes] -= nodes
-            total += float(bits[node * 256 + data[start + DEPTH : end + DEPTH]].sum(dtype=np.float64))
-        return total
-
-
-def walks(nodes: list[tuple[int, int]], parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The letter and step tables of these nodes, given as (depth, context)."""
-    furthest = np.array([bytes_ >> 8 * (depth - 1) if depth else 0 for depth, bytes_ in nodes])
-    letter = np.zeros(256, np.int64)
-    used = np.unique(furthest[1:])
-    letter[used] = np.arange(1, len(used) + 1)
-    ended = np.arange(len(nodes), 2 * len(nodes), dtype=np.int32)
-    step = np.repeat(np.concatenate([ended, ended])[:, None], len(used) + 1, axis=1)
-    step[parent[1:], letter[furthest[1:]]] = np.arange(1, len(nodes))
-    return letter, step
-
-
-def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> ContextTree:
-    """The weighted tree from (depth, context bytes and next byte, count)."""
-    context = gram >> 8
-    nodes = sorted(set(zip(depth.tolist(), context.tolist())) | {(0, 0)})
-    number = {node: i for i, node in enumerate(nodes)}
-    counts = np.zeros((len(nodes), 256))
-    np.add.at(counts, ([number[node] for node in zip(depth.tolist(), context.tolist())], gram & 255), count)
-    parent = np.array([number[d - 1, bytes_ & ((1 << 8 * (d - 1)) - 1)] if d else 0 for d, bytes_ in nodes])
-    depths = np.array([d for d, _ in nodes])
-    rest = counts.copy()
-    np.subtract.at(rest, parent[1:], counts[1:])
-    below = np.zeros((len(nodes), 255))  # ln probability of all children together
-    chance, own_zero, own_weight = (np.zeros(below.shape, np.float32) for _ in range(3))
-    for d in range(depths.max(), -1, -1):
-        at = np.flatnonzero(depths == d)
-        zeros, ones = decisions(rest[at])
-        below[at] += kt_block(zeros, ones)
-        chance[at] = kt_zero(zeros, ones)
-        zeros, ones = decisions(counts[at])
-        own = kt_block(zeros, ones)
-        own_zero[at] = kt_zero(zeros, ones)
-        own_weight[at] = 1 / (1 + np.exp(np.clip(below[at] - own, -700, 700))) if d < DEPTH else 1
-        if d:
-            weighted = np.logaddexp(own, below[at]) - math.log(2) if d < DEPTH else own
-            np.add.at(below, parent[at], weighted)
-    del rest, counts, below
-    # Where a walk ends, mix from that node up to the root.
-    mixing, above = np.arange(len(nodes)), np.arange(len(nodes))
-    while len(mixing):
-        chance[mixing] += own_weight[above] * (own_zero[above] - chance[mixing])
-        mixing, above = mixing[depths[above] > 0], parent[above[depths[above] > 0]]
-    reach = np.zeros((len(nodes), 512), np.float32)
-    for level in (1, 2, 4, 8, 16, 32, 64, 128):
-        p = chance[:, level - 1 : 2 * level - 1].astype(np.float64)
-        reach[:, 2 * level : 4 * level : 2] = reach[:, level : 2 * level] - np.log2(p)
-        reach[:, 2 * level + 1 : 4 * level : 2] = reach[:, level : 2 * level] - np.log2(1 - p)
-    return ContextTree(*walks(nodes, parent), reach[:, 256:].copy())
+def _mask(depth: int, level: int = 0) -> int:
+    return (1 << 8 * depth + level) - 1 if depth >= 0 else 0
+
+
+class Layer(NamedTuple):
+    """One decision of the next byte in all contexts of one length."""
+
+    parent: np.ndarray  # place of the context one byte shorter in the next layer
+    kept: np.ndarray  # whether the context has a node of its own
+    weight: np.ndarray
+    own_zero: np.ndarray
+    rest_zero: np.ndarray
+
+
+class Nodes(NamedTuple):
+    """Decisions by context and the bits of the next byte so far (``code``):
+    their zeros and ones, and of the kept contexts one byte longer the ln
+    probability, zeros and ones."""
+
+    code: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray
+    kept_zeros: np.ndarray
+    kept_ones: np.ndarray
+
+
+def context_totals(context: np.ndarray, n: np.ndarray, depths: range) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length the contexts in order and how often they occur."""
+    totals = {}
+    for depth in depths:
+        context, place = np.unique(context & _mask(depth), return_inverse=True)
+        n = np.bincount(place, n, len(context))
+        totals[depth] = context, n
+    return totals
+
+
+def climb(level: int, depths: range, nodes: Nodes, totals: dict) -> tuple[list[Layer], Nodes]:
+    """Weight one decision from the longest of these contexts to the shortest."""
+    layers = []
+    for depth in depths:
+        contexts, times = totals[depth]
+        kept = times[np.searchsorted(contexts, nodes.code >> level)] >= (LEAST if depth else 0)
+        rest = nodes.zeros - nodes.kept_zeros, nodes.ones - nodes.kept_ones
+        own = weighted = kt_block(nodes.zeros, nodes.ones)
+        weight = np.ones(len(own))
+        if depth < DEPTH:
+            below = nodes.below + kt_block(*rest)
+            weight = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
+            weighted = np.logaddexp(own, below) - math.log(2)
+        code, parent = np.unique(nodes.code & _mask(depth - 1, level if depth else 0), return_inverse=True)
+        layers.append(Layer(parent, kept, weight, kt_zero(nodes.zeros, nodes.ones), kt_zero(*rest)))
+        sums = (nodes.zeros, nodes.ones, weighted * kept, nodes.zeros * kept, nodes.ones * kept)
+        nodes = Nodes(code, *(np.bincount(parent, values, len(code)) for values in sums))
+    return layers, nodes
+
+
+def descend(layers: list[Layer], mixed: np.ndarray) -> np.ndarray:
+    """Mix the estimates on the way back.  ``mixed`` has three rows: the share
+    left to longer contexts, what the shorter ones add, and the chance of a zero
+    if no longer context has a node."""
+    for layer in reversed(layers):
+        share, added, chance = mixed[:, layer.parent]
+        added = added + share * layer.weight * layer.own_zero
+        share = share * (1 - layer.weight)
+        mixed = np.stack([share, added, np.where(layer.kept, added + share * layer.rest_zero, chance)])
+    return mixed
+
+
+def _longest(gram: np.ndarray, n: np.ndarray, level: int) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes of the longest contexts, each gram's place in them and its bit."""
+    bit = gram >> 7 - level & 1
+    code, place = np.unique(gram >> 8 - level, return_inverse=True)
+    nothing = np.zeros(len(code))
+    return Nodes(code, np.bincount(place, n * (1 - bit), len(code)), np.bincount(place, n * bit, len(code)), *[nothing] * 3), place, bit
+
+
+def short_contexts(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, Nodes]]:
+    """What the contexts of TOP bytes need to know of all longer ones."""
+    depths = range(DEPTH, TOP, -1)
+    totals = context_totals(gram >> 8, n, depths)
+    for level in range(8):
+        yield level, climb(level, depths, _longest(gram, n, level)[0], totals)[1]
+
+
+def top_of_tree(nodes: list[Nodes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per decision the contexts of TOP bytes in order and their mixed estimates."""
+    depths = range(TOP, -1, -1)
+    totals = context_totals(nodes[0].code, nodes[0].zeros + nodes[0].ones, depths)
+    start = np.array([[1.0], [0.0], [0.5]])
+    return [(at.code, descend(climb(level, depths, at, totals)[0], start)) for level, at in enumerate(nodes)]
+
+
+def code_lengths(gram: np.ndarray, n: np.ndarray, top: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Bits for the last byte of each gram after the ones before it."""
+    depths = range(DEPTH, TOP, -1)
+    totals = context_totals(gram >> 8, n, depths)
+    bits = np.zeros(len(gram))
+    for level, (codes, mixed) in enumerate(top):
+        nodes, place, bit = _longest(gram, n, level)
+        layers, above = climb(level, depths, nodes, totals)
+        zero = descend(layers, mixed[:, np.searchsorted(codes, above.code)])[2][place]
+        bits -= np.log2(np.where(bit, 1 - zero, zero))
+    return bits
 
 
 class Tally:
@@ -193,77 +223,132 @@ class Tally:
         self.codes = np.insert(self.codes, place[~old], new[~old])
         self.counts = np.insert(self.counts, place[~old], times[~old])
 
-    def passed_on(self, is_word: bool) -> Iterator[pa.RecordBatch]:
+    def passed_on(self, is_word: bool, trains: bool) -> Iterator[pa.RecordBatch]:
         """All counts so far as Arrow batches; the tally is empty afterwards."""
         self.merge()
         for start in range(0, len(self.codes), 1_000_000):
             codes, counts = (pa.array(values[start : start + 1_000_000]) for values in (self.codes, self.counts))
             kind = pa.array(np.full(len(codes), is_word))
-            yield pa.RecordBatch.from_arrays([kind, codes, counts], names=["is_word", "code", "n"])
+            learned = counts if trains else pa.array(np.zeros(len(codes), np.int64))
+            yield pa.RecordBatch.from_arrays([kind, codes, learned, counts], names=["is_word", "code", "n", "uses"])
         self.codes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Each byte of a modelled text behind the DEPTH bytes before it."""
+    run = np.zeros(len(data) - DEPTH, np.int64)
+    for place in range(DEPTH + 1):
+        run <<= 8
+        run |= data[place : len(data) - DEPTH + place]
+    return run
+
+
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each token, and of each DEPTH bytes with the next one."""
-    words, grams = Tally(), Tally()
-    for (text,) in rows_of(batches, "text"):
+    """Counts of each training token, and of each DEPTH bytes with the next one
+    in all texts: n in training, uses anywhere."""
+    words, grams, others = Tally(), Tally(), Tally()
+    for held_out, text in rows_of(batches, "held_out", "text"):
         data = modelled(text)
-        words.add(token_hashes(data))
-        run = np.zeros(len(data) - DEPTH, np.int64)
-        for place in range(DEPTH + 1):
-            run <<= 8
-            run |= data[place : len(data) - DEPTH + place]
-        grams.add(run)
-        for tally in (words, grams):
+        if not held_out:
+            words.add(token_hashes(data))
+        (others if held_out else grams).add(_grams(data))
+        for tally in (words, grams, others):
             if len(tally.codes) > HELD:
-                yield from tally.passed_on(tally is words)
-    yield from words.passed_on(True)
-    yield from grams.passed_on(False)
-
-
-def _shortened(grams: DataFrame, depths: range) -> DataFrame:
-    """The counts summed for each of these context lengths."""
-    kept = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in depths)))
-    return (
-        grams.select("n", "gram", kept.alias("at"))
-        .groupBy(F.col("at.depth").alias("depth"), F.col("gram").bitwiseAND(F.col("at.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-    )
-
-
-def train_tree(whole: DataFrame) -> ContextTree:
-    """The tree of the frequent contexts, from the columns gram and n: how
-    often each DEPTH bytes are followed by the last one."""
-    total = whole.agg(F.sum("n")).first()[0] or 0
-    # The short contexts are summed from a table that is already much smaller.
-    middle = stored(_shortened(whole, range(DEPTH - 1, DEPTH)), "shorter-byte-grams")
-    grams = (
-        whole.select(F.lit(DEPTH).alias("depth"), "gram", "n")
-        .unionByName(middle)
-        .unionByName(_shortened(middle, range(DEPTH - 1)))
-        .withColumn("context", F.shiftright("gram", 8))
-    )
-    frequent = grams.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(1, total / RESOLUTION))
-    # At most RESOLUTION contexts of each depth pass.
-    rows = grams.join(F.broadcast(frequent), ["depth", "context"]).select("depth", "gram", "n").toPandas()
-    return build_tree(*(rows[name].to_numpy(np.int64) for name in ("depth", "gram", "n")))
+                yield from tally.passed_on(tally is words, tally is not others)
+    yield from words.passed_on(True, True)
+    yield from grams.passed_on(False, True)
+    yield from others.passed_on(False, False)
+
+
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Rows of gram, n and uses, never parting contexts with the same end."""
+    held, size, enough = [], 0, FAMILIES
+    for batch in batches:
+        held.append(np.stack([batch.column(name).to_numpy() for name in ("gram", "n", "uses")]))
+        size += batch.num_rows
+        if size >= enough:
+            rows = np.concatenate(held, axis=1)
+            family = rows[0] >> 8 & _mask(TOP + 1)
+            last = np.searchsorted(family, family[-1])
+            if last:
+                yield rows[:, :last]
+            held, size = [rows[:, last:]], size - last
+            enough = 2 * size + FAMILIES
+    if size:
+        yield np.concatenate(held, axis=1)
+
+
+def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for gram, n, _ in _families(batches):
+        for level, nodes in short_contexts(gram, n):
+            columns = [np.full(len(nodes.code), level), *nodes]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["level", *Nodes._fields])
+
+
+def _code_lengths(top):
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, n, uses in _families(batches):
+            columns = gram, uses, code_lengths(gram, n, top.value)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["gram", "uses", "bits"])
+
+    return lengths
+
+
+def gram_code_lengths(grams: DataFrame) -> DataFrame:
+    """gram, uses and bits for each gram, from the columns gram, n and uses."""
+    family = F.shiftright("gram", 8).bitwiseAND(F.lit(_mask(TOP + 1)))
+    families = grams.withColumn("family", family).repartition("family").sortWithinPartitions("family").select("gram", "n", "uses")
+    sums = [F.sum(name).alias(name) for name in Nodes._fields[1:]]
+    columns = "level long, code long, " + ", ".join(f"{name} double" for name in Nodes._fields[1:])
+    # At most 2**(8 * TOP) contexts, whatever the size of the corpus.
+    short = families.mapInArrow(_short_contexts, columns).groupBy("level", "code").agg(*sums).toPandas().sort_values("code")
+    nodes = [Nodes(*(short.loc[short["level"] == level, name].to_numpy() for name in Nodes._fields)) for level in range(8)]
+    top = grams.sparkSession.sparkContext.broadcast(top_of_tree(nodes))
+    return stored(families.mapInArrow(_code_lengths(top), "gram long, uses long, bits double"), "gram-code-lengths")
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * POWERS[0] >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def common_grams(lengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A hash table of up to COMMON much used grams and their bits.  Of those
+    that meet in a slot, the most used one has it."""
+    size = F.floor(F.log2("uses") * 16)
+    least, total = None, 0
+    for row in lengths.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["size"]
+    keys, bits = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
+    if least is not None:
+        common = lengths.where(size >= least).select("gram", "uses", F.col("bits").cast("float").alias("bits")).toPandas().sort_values("uses")
+        slots = _slots(common["gram"].to_numpy())
+        keys[slots], bits[slots] = common["gram"].to_numpy(), common["bits"].to_numpy()
+    return keys, bits
 
 
 def _text_scores(model):
-    numbers = [(name, pa.int64()) for name in ("n_tokens", "known")] + [(name, pa.float64()) for name in ("log_counts", "score")]
-    others = [("others", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+    numbers = [(name, pa.int64()) for name in ("n_tokens", "known")] + [(name, pa.float64()) for name in ("log_counts", "bits")]
+    others = [(name, pa.list_(pa.int64())) for name in ("others", "times", "grams", "gram_times")]
     schema = pa.schema([("doc_order", pa.int64()), ("held_out", pa.bool_()), *numbers, *others])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tree, frequent, log_counts = model.value
+        keys, bits, frequent, log_counts = model.value
         for doc_order, held_out, text in rows_of(batches, "doc_order", "held_out", "text"):
             data = modelled(text)
             tokens = token_hashes(data)
             place = np.searchsorted(frequent, tokens)
             known = frequent.take(place, mode="clip") == tokens if len(frequent) else np.zeros(len(tokens), bool)
-            others, times = np.unique(tokens[~known], return_counts=True)
+            others = np.unique(tokens[~known], return_counts=True)
             found = log_counts[place[known]]
-            yield doc_order, held_out, len(tokens), len(found), found.sum(), -tree.code_length(data) / LOG2_10, others, times
+            grams = _grams(data)
+            slots = _slots(grams)
+            common = keys[slots] == grams
+            length = bits[slots[common]].sum(dtype=np.float64)
+            rare = np.unique(grams[~common], return_counts=True)
+            yield doc_order, held_out, len(tokens), len(found), found.sum(), length, *others, *rare
 
     return lambda batches: batches_of(rows(batches), schema, 1_000)
 
@@ -277,17 +362,18 @@ def score_texts(docs: DataFrame, held_out: Callable[[Column], Column]) -> DataFr
     context tree).  Null counts as empty.
     """
     texts = identified_texts(docs).withColumn("held_out", held_out(doc_id_of_order()))
-    training = texts.where(~F.col("held_out")).select("text")
-    counts = training.mapInArrow(_tallies, "is_word boolean, code long, n long").groupBy("is_word", "code").agg(F.sum("n").alias("n"))
+    tallies = texts.select("held_out", "text").mapInArrow(_tallies, "is_word boolean, code long, n long, uses long")
+    counts = tallies.groupBy("is_word", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
     counts = stored(counts, "token-and-gram-counts")
     words = counts.where("is_word").select(F.col("code").alias("other"), "n")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # No more than FREQUENT words can have this share of all tokens.
     frequent = words.where(F.col("n") >= max(1, tokens / FREQUENT)).orderBy("other").toPandas()
-    tree = train_tree(counts.where("NOT is_word").select(F.col("code").alias("gram"), "n"))
+    lengths = gram_code_lengths(counts.where("NOT is_word").select(F.col("code").alias("gram"), "n", "uses"))
     known = frequent["other"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + 1)
-    model = docs.sparkSession.sparkContext.broadcast((tree, *known))
-    columns = "doc_order long, held_out boolean, n_tokens long, known long, log_counts double, score double, others array<long>, times array<long>"
+    model = docs.sparkSession.sparkContext.broadcast((*common_grams(lengths), *known))
+    columns = "doc_order long, held_out boolean, n_tokens long, known long, log_counts double, bits double, "
+    columns += "others array<long>, times array<long>, grams array<long>, gram_times array<long>"
     scored = texts.mapInArrow(_text_scores(model), columns).withColumn("row_no", F.monotonically_increasing_id())
     scored = stored(scored, "text-scores")
     others = (
@@ -296,14 +382,20 @@ def score_texts(docs: DataFrame, held_out: Callable[[Column], Column]) -> DataFr
         .groupBy("row_no")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log_counts"))
     )
+    rare = (
+        scored.select("row_no", F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("gram_times").alias("times"))))
+        .join(lengths, "gram")
+        .groupBy("row_no")
+        .agg(F.sum(F.col("times") * F.col("bits")).alias("more_bits"))
+    )
     zero = F.lit(0)
     base = F.col("log_counts") + F.coalesce("more_log_counts", zero) - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)
-    return scored.join(others, "row_no", "left").select(
+    return scored.join(others, "row_no", "left").join(rare, "row_no", "left").select(
         doc_id_of_order(),
         "held_out",
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (-(F.col("bits") + F.coalesce("more_bits", zero)) / LOG2_10).alias("score"),
     )
