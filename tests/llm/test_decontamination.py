@@ -71,6 +71,12 @@ def test_join_without_broadcast_gives_the_same(spark, documents):
     assert sorted(map(tuple, result), key=repr) == brute_force()
 
 
+def test_capital_sigma_before_punctuation_is_found(spark, documents):
+    docs = documents([(1, "ΟΔΟΣ.ΑΒ"), (2, "ΟΔΟΣ'ΑΒ"), (3, "ΟΔΟΣ ΑΒ"), (4, "οδος.αβ")])
+    found = contamination(docs, benchmark_table(spark, [(1, "ΟΔΟΣ")])).where("contaminated").collect()
+    assert {row.doc_id for row in found} == {1, 2, 3}
+
+
 def test_filter_keeps_clean_documents_whole(spark, documents):
     docs = documents(ROWS)
     kept = drop_contaminated(docs, benchmark_table(spark))

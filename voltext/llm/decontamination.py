@@ -33,10 +33,16 @@ def exact_words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
+def folded(text: Column) -> Column:
+    """Full lower case in which no letter depends on its neighbours.  Only the
+    capital sigma would: it has another small letter at the end of a word."""
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def folded_words(text: Column) -> Column:
     """As many words, in full lower case: much faster to make, and equal
     wherever the exact words are.  Good enough to find candidates."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(folded(text), F.lit(WORD), F.lit(0))
 
 
 def _from(values: str, place: int) -> Column:
@@ -90,7 +96,7 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
         .where("size(exact) > 0")
         .groupBy("exact")
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("words", F.transform("exact", lambda word: F.lower(word)))
+        .withColumn("words", F.transform("exact", folded))
     )
 
 
