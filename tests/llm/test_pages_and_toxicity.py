@@ -1,7 +1,7 @@
 """Main text of pages and toxicity severity on made-up rows."""
 
 from voltext.llm import toxicity
-from voltext.llm.site_style_tree import extract_main_text
+from voltext.llm.site_style_tree import extract_main_text, main_text
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li>Menu</li></ul></nav><div class="cookie-notice">We use cookies</div><div class="ad">Buy</div>
@@ -21,6 +21,15 @@ def test_pages(spark):
     assert all(found[100 + i].text == f"Story {i} is new" for i in range(40))
 
 
+def test_layout_wrappers_are_no_furniture():
+    side = '<div class="sidebar">Side</div>'
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="layout has-sidebar"', "form"):
+        for body in ("<article><p>The story</p></article>", "<main><p>The story</p></main>", "<p>The story</p>"):
+            assert main_text(f"<{wrapper}>{body}{side}</{wrapper.split()[0]}>", set()) == "The story"
+    comments = '<div class="comments"><article>First!</article></div>'
+    assert main_text(f"<article><p>The story</p>{comments}</article>", set()) == "The story"
+
+
 def test_toxicity(spark, documents):
     # "grumbol" and "fnarg" stand in for insults.
     rows = [(i, f"plain words number {i % 7} here" + (" you grumbol fnarg" if i % 4 == 0 else "")) for i in range(200)]

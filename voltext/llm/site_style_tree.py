@@ -4,13 +4,15 @@ The pages of a host are merged into one tree of style nodes: element paths
 with their classes.  A node whose content hardly varies from page to page has
 low entropy and carries the site's furniture, not its articles.  Such
 branches are removed from each page, together with elements whose markup
-already names them as furniture.
+already names them as furniture.  Copies of a page count once, so that an
+article does not look like furniture because it was copied often.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = frozenset("article main section div nav header footer aside form ul ol dl table blockquote figure body html head".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption caption address details summary".split())
-FURNITURE = frozenset("nav footer aside form head menu dialog".split())
+FURNITURE = frozenset("nav footer aside head menu dialog".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|comments?|replies|sidebar|menu|nav\w*|footer|header"
     r"|breadcrumbs?|related|share|social|subscribe|newsletter|popup|modal|login|search|complementary|contentinfo)(?:$|[\s_-])",
@@ -37,10 +39,17 @@ FURNITURE_NAMES = re.compile(
 
 def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
     """The text blocks of a page in order: style path, whether its markup says
-    furniture, whether it lies in an article, and the text."""
+    furniture, whether it lies in an article, and the text.
+
+    Layout wrappers have names like sidebars, and forms can hold whole pages.  So
+    a name or a form does not make a branch furniture if the branch holds an
+    article, a main element or most of the text.
+    """
     page = SILENT.sub(" ", page)
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    blocks: list[tuple[str, bool, bool, str]] = []
+    # The branches that a name or a form marks are numbered; each block knows those around it.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    blocks: list[tuple[str, bool, bool, tuple[int, ...], str]] = []
+    marked, unmarked = 0, set()
     pieces: list[str] = []
     leaf, at = "", 0
 
@@ -48,8 +57,8 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, path, furniture, article = stack[-1]
-            blocks.append((f"{path}/{leaf}", furniture, article, text))
+            _, path, furniture, article, marks = stack[-1]
+            blocks.append((f"{path}/{leaf}", furniture, article, marks, text))
 
     for match in TAG.finditer(page):
         pieces.append(page[at : match.start()])
@@ -68,16 +77,26 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
             if depth:
                 del stack[depth:]
         elif not rest.endswith("/"):
-            _, path, furniture, article = stack[-1]
+            _, path, furniture, article, marks = stack[-1]
             names = " ".join("".join(found) for found in NAMES.findall(rest))
+            # An article inside another one is a comment or a teaser.
+            if not furniture and (tag == "main" or tag == "article" and all(above[0] != "article" for above in stack)):
+                unmarked.update(marks)
             article = article or tag in ("article", "main")
             furniture = furniture or tag in FURNITURE or (tag == "header" and not article)
-            furniture = furniture or (tag not in ("body", "html", "article", "main") and bool(FURNITURE_NAMES.search(names)))
-            stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", furniture, article))
+            if tag == "form" or (tag not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names)):
+                marks = (*marks, marked)
+                marked += 1
+            stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", furniture, article, marks))
         leaf = ""
     pieces.append(page[at:])
     close()
-    return blocks
+    sizes: Counter[int] = Counter()
+    for _, furniture, _, marks, text in blocks:
+        if not furniture:
+            sizes.update(dict.fromkeys((*marks, -1), len(text)))
+    unmarked.update(mark for mark, size in sizes.items() if 2 * size > sizes[-1])
+    return [(path, furniture or not unmarked.issuperset(marks), article, text) for path, furniture, article, marks, text in blocks]
 
 
 def main_text(page: str | None, dull: set[str]) -> str:
