@@ -30,6 +30,11 @@ def test_layout_wrappers_are_no_furniture():
     assert main_text(f"<article><p>The story</p>{comments}</article>", set()) == "The story"
 
 
+def test_teasers_do_not_replace_the_text():
+    teasers = "<article>More</article><article>News</article>"
+    assert main_text(f"<div><p>A long story in a plain element</p></div>{teasers}", set()).startswith("A long story")
+
+
 def test_toxicity(spark, documents):
     # "grumbol" and "fnarg" stand in for insults.
     rows = [(i, f"plain words number {i % 7} here" + (" you grumbol fnarg" if i % 4 == 0 else "")) for i in range(200)]

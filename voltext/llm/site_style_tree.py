@@ -100,10 +100,11 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
 
 
 def main_text(page: str | None, dull: set[str]) -> str:
-    """The blocks that are neither furniture nor in a dull branch.  On a page
-    with an article, only the article's blocks count."""
+    """The blocks that are neither furniture nor in a dull branch.  If most of
+    that text lies in articles, only their blocks count; a few teasers marked up
+    as articles do not replace the text around them."""
     blocks = [block for block in page_blocks(page or "") if not block[1] and block[0] not in dull]
-    if any(block[2] for block in blocks):
+    if 2 * sum(len(block[3]) for block in blocks if block[2]) > sum(len(block[3]) for block in blocks):
         blocks = [block for block in blocks if block[2]]
     return "\n\n".join(block[3] for block in blocks)
 
