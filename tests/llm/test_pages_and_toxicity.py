@@ -21,6 +21,17 @@ def test_pages(spark):
     assert all(found[100 + i].text == f"Story {i} is new" for i in range(40))
 
 
+def test_copied_articles_stay(spark):
+    """A site full of copies of one made-up article keeps it, and its other articles."""
+    def page(i):
+        return "<div>Welcome</div><section>" + "".join(f"<p>Part {part} of story {i}</p>" for part in range(3)) + "</section>"
+
+    stories = [0] * 400 + list(range(1, 41))
+    rows = [(i, f"http://a.example/{i}", page(story)) for i, story in enumerate(stories)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(row.text == "\n\n".join(f"Part {part} of story {stories[row.page_id]}" for part in range(3)) for row in found)
+
+
 def test_layout_wrappers_are_no_furniture():
     side = '<div class="sidebar">Side</div>'
     for wrapper in ('div class="content-sidebar-wrap"', 'div class="layout has-sidebar"', "form"):

@@ -109,24 +109,32 @@ def main_text(page: str | None, dull: set[str]) -> str:
     return "\n\n".join(block[3] for block in blocks)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
 def _style_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("content", pa.int64())])
+    numbers = [(name, pa.int64()) for name in ("content", "body", "times")]
+    schema = pa.schema([("host", pa.string()), ("path", pa.string()), *numbers])
 
     def rows() -> Iterator[tuple]:
         for host, page in rows_of(batches, "host", "html"):
-            for path, furniture, _, text in page_blocks(page or ""):
-                if not furniture:
-                    yield host, path, xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+            contents = Counter((path, _hash(text)) for path, furniture, _, text in page_blocks(page or "") if not furniture)
+            body = _hash(repr(list(contents.items())))
+            for (path, content), times in contents.items():
+                yield host, path, content, body, times
 
     return batches_of(rows(), schema)
 
 
 def dull_branches(pages: DataFrame, least_blocks: int, importance: float) -> DataFrame:
     """Per host the style paths whose content entropy, relative to the largest
-    possible, is below ``importance``: host, dull.  Paths with fewer than
-    ``least_blocks`` blocks on the host are not judged."""
-    contents = pages.mapInArrow(_style_contents, "host string, path string, content long")
-    counts = contents.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    possible, is below ``importance``: host, dull.  Pages with the same blocks
+    count once.  Paths with fewer than ``least_blocks`` blocks on the host are
+    not judged."""
+    contents = pages.mapInArrow(_style_contents, "host string, path string, content long, body long, times long")
+    once = contents.groupBy("host", "path", "content", "body").agg(F.first("times").alias("times"))
+    counts = once.groupBy("host", "path", "content").agg(F.sum("times").alias("n"))
     nodes = counts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.ln("n")).alias("repeats"))
     entropy = 1 - F.col("repeats") / (F.col("n") * F.ln("n"))
     return nodes.where((F.col("n") >= least_blocks) & (entropy < importance)).groupBy("host").agg(F.collect_list("path").alias("dull"))
