@@ -42,8 +42,8 @@ TOP = 2
 #: Words that make up one token in this many are looked up inside tasks.
 FREQUENT = 1_000_000
 #: Byte strings whose code lengths are looked up inside tasks, and the slots for them.
-COMMON = 3_000_000
-SLOT_BITS = 23
+COMMON = 2_000_000
+SLOT_BITS = 22
 #: Byte strings weighted at a time.
 FAMILIES = 1_000_000
 END = b"\n"
@@ -81,9 +81,23 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
+#: Most counts are small, and reading is faster than computing.
+TABULATED = {more: log_gamma(np.arange(4096) + more) for more in (0.5, 1.0)}
+
+
+def log_gamma_of_counts(counts: np.ndarray, more: float) -> np.ndarray:
+    """ln of the gamma function at whole counts plus 0.5 or 1."""
+    table = TABULATED[more]
+    values = table.take(counts.astype(np.int64), mode="clip")
+    large = counts >= len(table)
+    values[large] = log_gamma(counts[large] + more)
+    return values
+
+
 def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of a whole binary sequence."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    halves = log_gamma_of_counts(zeros, 0.5) + log_gamma_of_counts(ones, 0.5)
+    return halves - log_gamma_of_counts(zeros + ones, 1.0) - math.log(math.pi)
 
 
 def kt_zero(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -301,7 +315,7 @@ def gram_code_lengths(grams: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in Nodes._fields[1:]]
     columns = "level long, code long, " + ", ".join(f"{name} double" for name in Nodes._fields[1:])
     # At most 2**(8 * TOP) contexts, whatever the size of the corpus.
-    short = families.mapInArrow(_short_contexts, columns).groupBy("level", "code").agg(*sums).toPandas().sort_values("code")
+    short = families.mapInArrow(_short_contexts, columns).groupBy("level", "code").agg(*sums).toArrow().to_pandas().sort_values("code")
     nodes = [Nodes(*(short.loc[short["level"] == level, name].to_numpy() for name in Nodes._fields)) for level in range(8)]
     top = grams.sparkSession.sparkContext.broadcast(top_of_tree(nodes))
     return stored(families.mapInArrow(_code_lengths(top), "gram long, uses long, bits double"), "gram-code-lengths")
@@ -323,7 +337,7 @@ def common_grams(lengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         least = row["size"]
     keys, bits = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
     if least is not None:
-        common = lengths.where(size >= least).select("gram", "uses", F.col("bits").cast("float").alias("bits")).toPandas().sort_values("uses")
+        common = lengths.where(size >= least).select("gram", "uses", F.col("bits").cast("float").alias("bits")).toArrow().to_pandas().sort_values("uses")
         slots = _slots(common["gram"].to_numpy())
         keys[slots], bits[slots] = common["gram"].to_numpy(), common["bits"].to_numpy()
     return keys, bits
@@ -368,7 +382,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[Column], Column]) -> DataFr
     words = counts.where("is_word").select(F.col("code").alias("other"), "n")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # No more than FREQUENT words can have this share of all tokens.
-    frequent = words.where(F.col("n") >= max(1, tokens / FREQUENT)).orderBy("other").toPandas()
+    frequent = words.where(F.col("n") >= max(1, tokens / FREQUENT)).orderBy("other").toArrow().to_pandas()
     lengths = gram_code_lengths(counts.where("NOT is_word").select(F.col("code").alias("gram"), "n", "uses"))
     known = frequent["other"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(np.float64) + 1)
     model = docs.sparkSession.sparkContext.broadcast((*common_grams(lengths), *known))
