@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltext.llm import (
+    byte_bpe,
     decontamination,
     exact_dedup,
     language_id,
@@ -65,3 +66,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_copies(table(spark, folder, "documents"))
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the number of its token ids, and digests of the ids and of
+    the text decoded from them."""
+    encoded = byte_bpe.encode_and_decode(table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
