@@ -36,9 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Token 0 is written as this character, token 1 as the next one, and so on.
 FIRST_TOKEN = 0x10000
-BUCKETS = 1 << 17
+BUCKETS = 1 << 16
 #: Characters of text whose distinct words are encoded together.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,7 +62,7 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
             if left is not None and right is not None:
                 pair = _token(left) + _token(right)
                 buckets[zlib.crc32(pair.encode()) % BUCKETS][pair] = _token(rank)
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,string>>")
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"), ensure_ascii=False)), "array<map<string,string>>")
 
 
 def token_texts(ranks: dict[bytes, int]) -> Column:
@@ -209,7 +209,7 @@ def common_words(texts: DataFrame, ranks: dict[bytes, int], at_most: int) -> dic
     return dict(zip(found["word"].to_pylist(), found["tokens"].to_pylist()))
 
 
-def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_words: int = 300_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_words: int = 150_000) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns one row per row of ``docs``: doc_id, ``ids`` (binary, each id as

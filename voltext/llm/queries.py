@@ -18,6 +18,7 @@ from voltext.llm import (
     site_style_tree,
     substring_dedup,
     toxicity,
+    whitening,
 )
 from voltext.llm.tables import in_fold
 
@@ -78,3 +79,7 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitening.whiten(table(spark, folder, "embeddings"))
