@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from voltext.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     exact_dedup,
     language_id,
@@ -83,3 +84,7 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.collocations(table(spark, folder, "documents"))
