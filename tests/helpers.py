@@ -13,6 +13,7 @@ TABLE_NAMES = (
     "price_lines",
     "split_events",
     "text_lines",
+    "text_file_changes",
     "return_lines",
     "volatility_lines",
     "lineitem",

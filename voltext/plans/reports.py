@@ -14,8 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from voltext.functions.text import tokens
-from voltext.operators import coverage, market, models, ranking, returns, splits, words
-from voltext.session import reliable_checkpoint
+from voltext.operators import (
+    associations,
+    backtest,
+    coverage,
+    market,
+    models,
+    ranking,
+    regimes,
+    returns,
+    splits,
+    vocabulary,
+    words,
+)
+from voltext.session import reliable_checkpoint, stored
 from voltext.sources import prices as price_source
 from voltext.sources import stages
 from voltext.sources.lines import distinct_lines
@@ -321,6 +333,17 @@ def correlated_symbol_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.connected_groups(return_correlation_pairs(spark, tables_dir))
 
 
+def volatility_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns of each year's least and most volatile symbols in the next year."""
+    rets = reliable_checkpoint(_returns(spark, tables_dir))
+    return backtest.volatility_backtest(rets, returns.yearly_volatility(rets))
+
+
+def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calm and turbulent periods of each symbol."""
+    return regimes.volatility_regimes(reliable_checkpoint(_returns(spark, tables_dir)))
+
+
 # --- words --------------------------------------------------------------
 
 
@@ -384,3 +407,20 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.max_drawdown(_prices(spark, tables_dir))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return associations.file_keywords(words.word_count_per_file(_tokens(spark, tables_dir)))
+
+
+def word_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that follow each word far more often than chance."""
+    return associations.word_associations(associations.neighbour_counts(distinct_lines(text_lines(spark, tables_dir))))
+
+
+def vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated vocabulary shared by each pair of folders, from one stored
+    summary per file.  Repeated lines add no word, so they are not removed."""
+    lines = text_lines(spark, tables_dir).select("file_name", F.explode(tokens("line")).alias("word"))
+    return vocabulary.vocabulary_overlap(stored(vocabulary.file_sketches(lines), "file-vocabulary"))

@@ -442,6 +442,63 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM docu
 GROUP BY word"""
 
 # Report name -> reference SQL.
+VOLATILITY_BACKTEST_SQL = (
+    RETURNS_CTE
+    + """, yearly AS (
+  SELECT symbol, CAST(substr(year_month, 1, 4) AS INT) AS year, stddev_samp(monthly_return) AS v
+  FROM returns GROUP BY 1, 2
+  HAVING count(*) >= 2 AND count(monthly_return) = count(*) AND min(monthly_return) < max(monthly_return)
+), numbered AS (
+  SELECT symbol, year, row_number() OVER (PARTITION BY year ORDER BY round_even(v, 9), symbol) AS pos,
+         count(*) OVER (PARTITION BY year) AS n
+  FROM yearly
+), held AS (
+  SELECT symbol, year + 1 AS year, CASE WHEN pos <= 10 THEN 'lowest' ELSE 'highest' END AS section
+  FROM numbered WHERE pos <= 10 OR pos > greatest(10, n - 10)
+), monthly AS (
+  SELECT section, year_month, count(*) AS n_held, avg(monthly_return) AS portfolio_return
+  FROM returns r JOIN held h ON h.symbol = r.symbol AND h.year = CAST(substr(year_month, 1, 4) AS INT)
+  WHERE monthly_return IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, product(1 + portfolio_return) OVER (PARTITION BY section ORDER BY year_month) AS level FROM monthly"""
+)
+
+FILE_KEYWORDS_SQL = (
+    TOKENS_CTE
+    + """, per_file AS (
+  SELECT file_name, word, count(*) AS n FROM tokens GROUP BY 1, 2
+), scored AS (
+  SELECT *, n * ln((SELECT count(DISTINCT file_name) FROM per_file)::DOUBLE / count(*) OVER (PARTITION BY word)) AS score
+  FROM per_file
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 9) DESC, word) AS rank FROM scored
+)
+SELECT file_name, rank, word, n, score FROM ranked WHERE rank <= 10"""
+)
+
+WORD_ASSOCIATIONS_SQL = (
+    TOKENS_CTE
+    + """, pairs AS (
+  SELECT a.word, b.word AS next_word, count(*) AS n
+  FROM tokens a JOIN tokens b ON a.file_name = b.file_name AND a.line_no = b.line_no AND b.token_no = a.token_no + 1
+  GROUP BY 1, 2
+), margins AS (
+  SELECT *, (sum(n) OVER (PARTITION BY word))::DOUBLE AS r, (sum(n) OVER (PARTITION BY next_word))::DOUBLE AS c,
+         (sum(n) OVER ())::DOUBLE AS t
+  FROM pairs
+), cells AS (
+  SELECT *, unnest([n, r - n, c - n, t - r - c + n]) AS o,
+         unnest([r * c, r * (t - c), (t - r) * c, (t - r) * (t - c)]) / t AS e
+  FROM margins WHERE n >= 2 AND n > r * c / t
+), scored AS (
+  SELECT word, next_word, n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score FROM cells GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY round(score, 6) DESC, next_word) AS rank
+  FROM scored WHERE score >= 10.83
+)
+SELECT word, rank, next_word, n, score FROM ranked WHERE rank <= 10"""
+)
+
 REPORT_SQL = {
     "read_prices": READ_PRICES_SQL,
     "max_drawdown": MAX_DRAWDOWN_SQL,
@@ -484,4 +541,7 @@ REPORT_SQL = {
     "file_token_stats": FILE_TOKEN_STATS_SQL,
     "distinct_words": DISTINCT_WORDS_SQL,
     "word_count_documents": WORD_COUNT_DOCUMENTS_SQL,
+    "volatility_backtest": VOLATILITY_BACKTEST_SQL,
+    "file_keywords": FILE_KEYWORDS_SQL,
+    "word_associations": WORD_ASSOCIATIONS_SQL,
 }
