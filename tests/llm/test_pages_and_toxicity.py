@@ -32,6 +32,27 @@ def test_copied_articles_stay(spark):
     assert all(row.text == "\n\n".join(f"Part {part} of story {stories[row.page_id]}" for part in range(3)) for row in found)
 
 
+def test_icons_and_custom_elements_end_where_they_end():
+    for silent in ("<svg/>", "<svg class='a>b' />", '<svg viewBox="0 0 1 1"><path d="M0"/></svg>', "<script>'</p>'</script>"):
+        assert main_text(f"<p>One {silent} two</p><p>Three</p>", set()) == "One two\n\nThree"
+    assert main_text("<select-box>One</select-box> two<button-bar/> three", set()) == "One two three"
+
+
+def test_stray_apostrophes_swallow_nothing():
+    assert main_text("<p title=it's>One</p><p title='a>b'>Two</p><p>It's three</p>", set()) == "One\n\nTwo\n\nIt's three"
+
+
+def test_reader_comments_go_however_long_they_are():
+    long = "<p>I say more than the story does.</p>" * 9
+    story = "<article><h1>Story</h1><p>Short.</p>{}</article>{}"
+    named = [f'<div class="comment-list">{long}</div>', f'<section id="comments"><article>{long}</article></section>']
+    for comments in (f"<article>{long}</article>", *named):
+        assert main_text(story.format(comments, ""), set()) == "Story\n\nShort."
+    for comments in named:
+        assert main_text(story.format("", comments), set()) == "Story\n\nShort."
+    assert main_text(f'<div class="comments-open"><h1>Site</h1><article>{long}</article></div>', set()).count("I say") == 9
+
+
 def test_layout_wrappers_are_no_furniture():
     side = '<div class="sidebar">Side</div>'
     for wrapper in ('div class="content-sidebar-wrap"', 'div class="layout has-sidebar"', "form"):

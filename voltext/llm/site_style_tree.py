@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 from voltext.llm.tables import batches_of, rows_of
 from voltext.session import stored
 
+#: The rest of a tag up to its end.  Quotes enclose a value only right after an equals sign.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 #: Elements without readable text, dropped with all they hold.
-SILENT = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title|select|textarea|button)\b.*?(?:</\1\s*>|$)", re.S | re.I)
-TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|<[!?][^>]*(?:>|$)")
+SILENT = re.compile(
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title|select|textarea|button)(?=[\s/>])"
+    + ATTRIBUTES
+    + r"(?:(?<=/)>|>.*?(?:</\1\s*>|$)|$)",
+    re.S | re.I,
+)
+TAG = re.compile(rf"<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})(?:>|$)|<[!?][^>]*(?:>|$)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = frozenset("article main section div nav header footer aside form ul ol dl table blockquote figure body html head".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption caption address details summary".split())
@@ -35,6 +42,8 @@ FURNITURE_NAMES = re.compile(
     r"|breadcrumbs?|related|share|social|subscribe|newsletter|popup|modal|login|search|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+#: A class or id that begins so names reader comments, not a layout that has some.
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?!-open|-closed)(?:$|[\s_-])", re.I)
 
 
 def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
@@ -43,13 +52,15 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
 
     Layout wrappers have names like sidebars, and forms can hold whole pages.  So
     a name or a form does not make a branch furniture if the branch holds an
-    article, a main element or most of the text.
+    article, a main element or most of the text.  Reader comments can be longer
+    than the article: branches named so, and articles inside an article, stay
+    only if the page has no other text.
     """
     page = SILENT.sub(" ", page)
     # The branches that a name or a form marks are numbered; each block knows those around it.
     stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     blocks: list[tuple[str, bool, bool, tuple[int, ...], str]] = []
-    marked, unmarked = 0, set()
+    marked, unmarked, comments = 0, set(), set()
     pieces: list[str] = []
     leaf, at = "", 0
 
@@ -79,12 +90,15 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         elif not rest.endswith("/"):
             _, path, furniture, article, marks = stack[-1]
             names = " ".join("".join(found) for found in NAMES.findall(rest))
-            # An article inside another one is a comment or a teaser.
-            if not furniture and (tag == "main" or tag == "article" and all(above[0] != "article" for above in stack)):
+            inner = tag == "article" and any(above[0] == "article" for above in stack)
+            if not furniture and tag in ("main", "article") and not inner:
                 unmarked.update(marks)
             article = article or tag in ("article", "main")
             furniture = furniture or tag in FURNITURE or (tag == "header" and not article)
-            if tag == "form" or (tag not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names)):
+            named = tag not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names)
+            if inner or named and COMMENT_NAMES.search(names):
+                comments.add(marked)
+            if inner or tag == "form" or named:
                 marks = (*marks, marked)
                 marked += 1
             stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", furniture, article, marks))
@@ -96,6 +110,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         if not furniture:
             sizes.update(dict.fromkeys((*marks, -1), len(text)))
     unmarked.update(mark for mark, size in sizes.items() if 2 * size > sizes[-1])
+    unmarked.difference_update(mark for mark in comments if sizes[mark] < sizes[-1])
     return [(path, furniture or not unmarked.issuperset(marks), article, text) for path, furniture, article, marks, text in blocks]
 
 
