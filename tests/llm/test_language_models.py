@@ -13,7 +13,7 @@ STEMS = {"xx": ["lorem", "dolor", "amet", "sit"], "yy": ["wuzzy", "knopf", "schr
 
 def labelled(spark, n=120):
     rows = [(i, " ".join(RNG.choice(STEMS[lang], 12)), lang) for i in range(n) for lang in [["xx", "yy"][i % 2]]]
-    rows += [(1000, None, "xx"), (1001, "12 !?", "yy"), (1002, "amet dolor", None), (None, "knopf jagd", None), (1003, "", "xx")]
+    rows += [(1000, None, "xx"), (1001, "12 !? \u00bd \u00b2 \u2167", "yy"), (1002, "amet dolor", None), (None, "knopf jagd", None), (1003, "", "xx")]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 

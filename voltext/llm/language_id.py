@@ -9,19 +9,19 @@ context, so scoring is one lookup per byte and language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltext.llm.tables import batches_of, rows_of
 
 ORDER = 3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII letters in lower case and all bytes of longer characters; the rest is a space.
 FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower()], np.uint8)
 CHUNK = 1 << 17
