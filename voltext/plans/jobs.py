@@ -165,12 +165,14 @@ def entry_extremes(entries: DataFrame, k: int = ranking.DEFAULT_K) -> DataFrame:
 
 def extremes_report_job(spark: SparkSession, input_dir: str, output_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
     """Job 3: volatility stage lines under ``input_dir`` to the report in
-    ``output_dir``; the unusable lines go to ``<output_dir>-quarantine``.
+    ``output_dir``; the unusable lines go to ``<output_dir>-quarantine`` and
+    the number of skipped values, ``n_skipped``, to ``<output_dir>-skipped``.
     Returns the report's ``line_no, line``."""
     lines = _stage_lines(spark, input_dir)
-    quarantine_dir = f"{output_dir.rstrip('/')}-quarantine"
-    require_absent(spark, output_dir, quarantine_dir)
+    quarantine_dir, skipped_dir = (f"{output_dir.rstrip('/')}-{part}" for part in ("quarantine", "skipped"))
+    require_absent(spark, output_dir, quarantine_dir, skipped_dir)
     stages.volatility_line_quarantine(lines).write.parquet(quarantine_dir)
+    stages.skipped_volatility_count(lines).write.parquet(skipped_dir)
     write_report(spark, entry_extremes(stages.read_volatility(lines), k), output_dir)
     return read_numbered_lines(spark, output_dir)
 
