@@ -87,10 +87,14 @@ SUFFIXES = pa.schema(
 
 def _summed(windows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows of word numbers with the sums of their weights."""
+    bits = used = int(windows.max(initial=1)).bit_length()
     keys = windows[:, 0].astype(np.int64)
     for column in windows.T[1:]:
-        _, ranked = np.unique(keys, return_inverse=True)
-        keys = ranked.astype(np.int64) << 32 | column
+        if used + bits > 63:
+            _, keys = np.unique(keys, return_inverse=True)
+            used = len(keys).bit_length()
+        keys = keys << bits | column
+        used += bits
     _, places, groups = np.unique(keys, return_index=True, return_inverse=True)
     return windows[places], np.bincount(groups, weights).astype(np.int64)
 
