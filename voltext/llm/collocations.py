@@ -161,25 +161,26 @@ def heavy_phrases(
     Yields a pointer to each phrase of two words or more that occurs so often,
     its length and its count.
     """
-    parts = [(np.arange(len(keys)), 0)]
+    parts = [(np.arange(len(keys)), keys[:, 0], weights, 0)]
     while parts:
-        pointers, depth = parts.pop()
-        if weights[pointers].sum() < least:
+        pointers, column, weight, depth = parts.pop()
+        if not len(pointers):
             continue
-        column = keys[pointers, depth]
         pivot = sorted((column[0], column[len(column) // 2], column[-1]))[1]
         for side in (column < pivot, column > pivot):
-            if side.any():
-                parts.append((pointers[side], depth))
-        if pivot < 0:
+            lighter = weight[side]
+            if lighter.sum() >= least:
+                parts.append((pointers[side], column[side], lighter, depth))
+        same = column == pivot
+        equal, weight = pointers[same], weight[same]
+        if pivot < 0 or weight.sum() < least:
             continue
-        equal = pointers[column == pivot]
         if depth >= 2:
-            count = int(weights[equal[(shortest[equal] <= depth) & (depth <= longest[equal])]].sum())
+            count = int(weight[(shortest[equal] <= depth) & (depth <= longest[equal])].sum())
             if count >= least:
                 yield int(equal[0]), depth, count
         if depth < keys.shape[1] - 1:
-            parts.append((equal, depth + 1))
+            parts.append((equal, keys[equal, depth + 1], weight, depth + 1))
 
 
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
