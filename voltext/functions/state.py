@@ -27,7 +27,7 @@ ENDPOINT_STATE_SCHEMA = (
 )
 WATERMARK_STATE_SCHEMA = ENDPOINT_STATE_SCHEMA + ", late_months array<int>, late_counts array<bigint>, max_day int"
 VOLATILITY_OUTPUT_SCHEMA = "symbol string, volatility double, eligible boolean"
-WATERMARK_OUTPUT_SCHEMA = "symbol string, year_month string, monthly_return double, n_late bigint"
+WATERMARK_OUTPUT_SCHEMA = "symbol string, year_month string, monthly_return double, n_late bigint, late_lines array<struct<file_name:string,line_no:bigint>>"
 
 _EPOCH = np.datetime64("1970-01-01", "D")
 #: An epoch day before every trade day: nothing has arrived yet.
@@ -136,13 +136,14 @@ def watermarked_returns(lateness_days: int):
     lines received strictly earlier, minus ``lateness_days``; a line whose
     trade month ends before the watermark is dropped and counted as late.
     Emits every month touched in this batch with its return from the kept
-    lines and its count of dropped lines.
+    lines, its count of dropped lines and the lines dropped in this batch.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         book = _load(state)
         late: dict[int, int] = {}
         max_day = None
+        dropped: dict[int, list[dict]] = {}
         if state.exists:
             saved = state.get
             late = {int(m): int(n) for m, n in zip(saved[5], saved[6])}
@@ -165,6 +166,8 @@ def watermarked_returns(lateness_days: int):
             kept = _month_end_days(months) >= before - lateness_days
             for m, n in zip(*np.unique(months[~kept], return_counts=True)):
                 late[int(m)] = late.get(int(m), 0) + int(n)
+            for m, name, line_no in zip(months[~kept], rows["file_name"][~kept], rows["line_no"][~kept]):
+                dropped.setdefault(int(m), []).append({"file_name": name, "line_no": int(line_no)})
             _fold(book, rows["trade_day"].to_numpy()[kept], rows["adj_close"].to_numpy()[kept])
             max_day = int(newest.iloc[-1])
         late_months = sorted(late)
@@ -176,6 +179,7 @@ def watermarked_returns(lateness_days: int):
                 "year_month": [_month_label(m) for m in out],
                 "monthly_return": [_return(book[m]) if m in book else None for m in out],
                 "n_late": [late.get(m, 0) for m in out],
+                "late_lines": [dropped.get(m, []) for m in out],
             }
         )
 

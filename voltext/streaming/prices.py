@@ -82,6 +82,17 @@ def stream_monthly_returns(lines: DataFrame, output_dir: str, checkpoint_dir: st
     return start_query(writer, checkpoint_dir, available_now)
 
 
+def stream_returns_and_quarantine(
+    lines: DataFrame, output_dir: str, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """``stream_monthly_returns`` together with the query that keeps the
+    malformed lines it passes over, each with its own checkpoint."""
+    return (
+        stream_monthly_returns(lines, output_dir, f"{checkpoint_dir}/returns", available_now),
+        stream_price_quarantine(lines, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now),
+    )
+
+
 def price_quarantine_stream(lines: DataFrame) -> DataFrame:
     """Malformed data lines, each file line once however often it arrives."""
     classified = classify_price_lines(lines.select("file_name", "line_no", "line"))
@@ -119,12 +130,29 @@ def stream_volatility(lines: DataFrame, output_dir: str, checkpoint_dir: str, av
     return start_query(writer, checkpoint_dir, available_now)
 
 
+def late_lines_dir(output_dir: str) -> str:
+    return f"{output_dir.rstrip('/')}-late"
+
+
+def _returns_and_late_lines(output_dir: str):
+    write_returns, write_late = changelog_writer(output_dir), changelog_writer(late_lines_dir(output_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # written twice, computed once
+        write_returns(batch.drop("late_lines"), batch_id)
+        write_late(batch.select("symbol", "year_month", F.inline("late_lines")), batch_id)
+        batch.unpersist()
+
+    return write
+
+
 def stream_watermarked_returns(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 7, available_now: bool = True
 ) -> StreamingQuery:
     """Monthly returns under a per-symbol watermark of ``lateness_days``
     behind the latest trade day already received; lines for months that
-    closed before the watermark are dropped and counted per month."""
+    closed before the watermark are dropped and counted per month.  The
+    dropped lines are written to ``late_lines_dir(output_dir)``."""
     valid = valid_price_lines(
         lines.filter(F.col("received_at").isNotNull()).select("file_name", "line_no", "line", "received_at")
     ).select(
@@ -142,7 +170,7 @@ def stream_watermarked_returns(
         "update",
         "NoTimeout",
     )
-    writer = updates.writeStream.outputMode("update").foreachBatch(changelog_writer(output_dir))
+    writer = updates.writeStream.outputMode("update").foreachBatch(_returns_and_late_lines(output_dir))
     return start_query(writer, checkpoint_dir, available_now)
 
 
