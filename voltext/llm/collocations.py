@@ -7,6 +7,8 @@ one task.  A word too frequent for one task is routed together with the word
 after it, and so on: a route ends with the first word that is not frequent, and
 so never holds more suffixes than that word has occurrences.
 
+Words that are too rare for any phrase end a suffix too.
+
 Each task sorts pointers to its suffixes by multikey quicksort: a pivot word
 splits them into smaller, equal and larger, and the equal ones go on with their
 next word.  The weight of an equal part is the count of its phrase.  Parts that
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,9 @@ TASK_SUFFIXES = 2_000_000
 #: Characters of text whose equal suffixes are counted before they are sent.
 BATCH_CHARS = 8_000_000
 TOP_SALTS = 64
+#: Words are marked in a table of 2 ** MARK_BITS bits, which is 8 MB for texts of any size.
+MARK_BITS = 26
+BITMAP_BITS = 1 << 15
 #: Ends a piece: . , ; : ! ? and line feed, vertical tab, form feed, carriage return.
 _ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 #: Stands between the pieces of a batch; no word holds a line feed.
@@ -99,7 +105,19 @@ def _summed(windows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows[places], np.bincount(groups, weights).astype(np.int64)
 
 
-def _suffixes(frequent: frozenset[bytes]):
+def marked_words(words: DataFrame) -> np.ndarray:
+    """A bit for the checksum of each language and word.  Other words can share
+    a set bit; that only lets a few suffixes pass in vain."""
+    place = F.crc32(F.concat_ws("\n", "lang", "word").cast("binary")).bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1
+    bitmaps = words.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in bitmaps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+        start = (row.bucket - 1) * BITMAP_BITS // 8
+        marks[start : start + BITMAP_BITS // 8] = np.frombuffer(row.bits, np.uint8)
+    return marks
+
+
+def _suffixes(frequent: frozenset[bytes], marks: np.ndarray):
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _texts_by_language(incoming):
             number: dict[bytes, int] = {GAP: 0}
@@ -107,7 +125,12 @@ def _suffixes(frequent: frozenset[bytes]):
             for words in found:
                 stream.extend([number.setdefault(word, len(number)) for word in words])
                 stream.append(0)
+            # A word too rare for any phrase ends a suffix like punctuation.
+            start = crc32(lang.encode() + GAP)
+            places = np.array([crc32(word, start) for word in number], np.int64) & (1 << MARK_BITS) - 1
+            marked = marks[places >> 3] >> (places & 7).astype(np.uint8) & 1
             padded = np.array(stream + [0] * MOST_WORDS, np.int32)
+            padded *= marked[padded]
             windows = np.lib.stride_tricks.sliding_window_view(padded, MOST_WORDS)
             windows = windows * np.minimum.accumulate(windows > 0, axis=1)
             windows = windows[windows[:, 1] > 0]  # single words are counted elsewhere
@@ -220,7 +243,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     # One in so many words at most, so this list stays short beside the texts.
     frequent = words.where(F.col("n") > TASK_SUFFIXES // 16).select("word").distinct().toArrow()["word"].to_pylist()
     suffixes = texts.mapInArrow(
-        _suffixes(frozenset(word.encode() for word in frequent)),
+        _suffixes(frozenset(word.encode() for word in frequent), marked_words(words.where(F.col("n") >= least))),
         "lang string, suffix string, shortest int, longest int, weight long, route long",
     )
     phrases = (
