@@ -30,7 +30,9 @@ from voltext.llm.tables import batches_of, rows_of, text_or_empty
 BLOCK_WINDOWS = 128
 #: Filling a block to this share leaves room for the imbalance that remains.
 TARGET_FILL = 0.985
-MAX_CACHED_WORDS = 500_000
+#: Longer chunks, as in texts without spaces, are encoded anew each time.  With
+#: four bytes an id, the cache stays below about 250 MB.
+MAX_CACHED_WORDS, MAX_CACHED_BYTES = 500_000, 64
 
 
 class WordIds(dict):
@@ -51,7 +53,8 @@ class WordIds(dict):
         else:
             ids = self._tokenizer.encode(chunk.decode("utf-8", "replace"), add_special_tokens=False).ids
             encoded = array("I", ids).tobytes()
-        self[chunk] = encoded
+        if len(chunk) <= MAX_CACHED_BYTES:
+            self[chunk] = encoded
         return encoded
 
     def encode(self, text: bytes) -> bytes:
