@@ -59,7 +59,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     digests = stored(text_digests(docs), "text-digests")
-    groups = merge_digest_runs(digests).where("group_size > 1")
+    # Stored, so that the join can split the copies of a very frequent text.
+    groups = stored(merge_digest_runs(digests).where("group_size > 1"), "copied-texts")
     single = F.col("group_size").isNull()
     return digests.join(groups, ["digest", "n_bytes"], "left").select(
         "doc_id",
@@ -73,16 +74,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without the copies of a text: the row with the smallest
     doc_id stays, unchanged, with all its columns."""
-    digest, length, keep = (unused_name(docs, name) for name in ("digest", "n_bytes", "keep_id"))
+    keys = [unused_name(docs, name) for name in ("digest", "n_bytes", "id_text")]
+    id_text = lambda doc_id: F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     survivors = merge_digest_runs(text_digests(docs)).select(
-        F.col("digest").alias(digest), F.col("n_bytes").alias(length), F.col("first.doc_id").alias(keep)
+        F.col("digest").alias(keys[0]), F.col("n_bytes").alias(keys[1]), id_text("first.doc_id").alias(keys[2])
     )
     text = F.regexp_replace(text_or_empty(), WHITE_SPACE, " ")
-    marked = docs.withColumns({digest: F.unhex(F.sha2(text, 256)), length: F.octet_length(text)})
-    same = (
-        (marked[digest] == survivors[digest])
-        & (marked[length] == survivors[length])
-        & marked["doc_id"].eqNullSafe(survivors[keep])
-    )
-    # A repeated row has the surviving doc_id too; one of the repeats stays.
-    return marked.join(survivors, same, "left_semi").dropDuplicates([digest, length]).select(*docs.columns)
+    own = (F.unhex(F.sha2(text, 256)), F.octet_length(text), id_text("doc_id"))
+    # A repeated row has the surviving doc_id too; one of the repeats stays.  Both
+    # steps use the same keys, so the texts are shuffled once.
+    return docs.withColumns(dict(zip(keys, own))).join(survivors, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
