@@ -157,8 +157,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     copies = shared.join(_first_holders(shared, *alike), alike).where("first_doc < doc_order")
     settled = copies.select("doc_order", "text_key", "first", (F.col("first") + F.col("windows") - 1).alias("last"))
 
-    leaders = shared.groupBy(*alike).agg(F.min("doc_order").alias("doc_order"))
+    leaders = stored(shared.groupBy(*alike).agg(F.min("doc_order").alias("doc_order")), "first-segments")
     varied = leaders.groupBy("anchor").agg(F.count("*").alias("surroundings")).where("surroundings > 1").select("anchor")
+    varied = stored(varied, "varied-anchors")  # so that the join can split a frequent anchor
     leaders = stored(leaders.join(varied, "anchor"), "segment-leaders")
     wanted = (
         shared.join(leaders, [*alike, "doc_order"])
