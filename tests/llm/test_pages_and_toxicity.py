@@ -1,7 +1,12 @@
 """Main text of pages and toxicity severity on made-up rows."""
 
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
 from voltext.llm import toxicity
-from voltext.llm.site_style_tree import extract_main_text, main_text
+from voltext.llm.site_style_tree import extract_main_text, main_text, node_importance
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li>Menu</li></ul></nav><div class="cookie-notice">We use cookies</div><div class="ad">Buy</div>
@@ -32,12 +37,54 @@ def test_copied_articles_stay(spark):
     assert all(row.text == "\n\n".join(f"Part {part} of story {stories[row.page_id]}" for part in range(3)) for row in found)
 
 
+def test_importance_equals_a_plain_count(spark):
+    """Layouts, branch texts and leaf texts of made-up pages, counted by hand."""
+    def page(i):
+        links = "".join(f"<li>{name}</li>" for name in ("Home", "News", "Shop"))
+        return f"<div class='box-{i}'><ul>{links}</ul></div><section>" + f"<p>Story {i}</p>" * (1 + i % 2) + "</section>"
+
+    def entropy(shown):
+        n = len(shown) + 2
+        return 1 - sum(math.log(shown.count(one)) for one in shown) / (n * math.log(n))
+
+    pages = list(range(12))
+    stories = [i for i in pages for _ in range(1 + i % 2)]
+    same = entropy([0] * 12)
+    expected = {
+        "/div.box-0": same,
+        "/div.box-0/ul": same,
+        "/div.box-0/ul/li": entropy(["Home", "News", "Shop"] * 12),
+        "/section": (entropy(pages) + entropy([i % 2 for i in pages])) / 2,
+        "/section/p": entropy(stories),
+    }
+    # Page 3 comes five times and counts once.
+    rows = [(i, "a", page(i)) for i in pages] + [(100 + i, "a", page(3)) for i in range(4)]
+    found = node_importance(spark.createDataFrame(rows, "page_id long, host string, html string")).collect()
+    assert {row.path: row.importance for row in found} == pytest.approx(expected)
+
+
+def test_a_menu_without_a_name_goes_as_a_branch(spark):
+    """Its five links differ from each other, but the branch is the same everywhere."""
+    menu = "<div><ul>" + "".join(f"<li>Part {i} of the site</li>" for i in range(5)) + "</ul></div>"
+    rows = [(i, f"http://small.example/{i}", f"{menu}<section><p>Story {i}</p></section>") for i in range(15)]
+    rows += [(100 + i, f"http://tiny.example/{i}", f"<div>Hello</div><p>Story {i}</p>") for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumns({"host": F.lit(1), "path": F.lit("x")})
+    found = {row.page_id: row.text for row in extract_main_text(pages).collect()}
+    assert all(found[i] == f"Story {i}" for i in range(15))
+    assert found[100] == "Hello\n\nStory 0"  # two pages prove nothing
+    assert extract_main_text(pages.where("false")).count() == 0
+
+
 def test_icons_and_custom_elements_end_where_they_end():
     for silent in ("<svg/>", "<svg class='a>b' />", '<svg viewBox="0 0 1 1"><path d="M0"/></svg>', "<script>'</p>'</script>"):
         assert main_text(f"<p>One {silent} two</p><p>Three</p>", set()) == "One two\n\nThree"
     assert main_text("<select-box>One</select-box> two<button-bar/> three", set()) == "One two three"
 
 
+def test_many_unclosed_elements():
+    assert main_text("<div>" * 20_000 + "<p>Deep" + "</div>" * 20_000 + "<p>End", {"x"}) == "Deep\n\nEnd"
+
+
 def test_stray_apostrophes_swallow_nothing():
     assert main_text("<p title=it's>One</p><p title='a>b'>Two</p><p>It's three</p>", set()) == "One\n\nTwo\n\nIt's three"
 
