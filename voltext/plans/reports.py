@@ -18,6 +18,7 @@ from voltext.operators import (
     associations,
     backtest,
     coverage,
+    evidence,
     market,
     models,
     ranking,
@@ -218,6 +219,14 @@ def volatility_extremes_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.volatility_extremes(_eligible(spark, tables_dir, pinned=True), 10, "text")
 
 
+def volatility_report_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months that make each reported symbol volatile, and the price lines behind them."""
+    endpoints = reliable_checkpoint(_endpoints(spark, tables_dir))
+    eligible = returns.eligible_volatility(returns.return_stats(returns.monthly_returns(endpoints)))
+    reported = reliable_checkpoint(ranking.volatility_extremes(reliable_checkpoint(eligible)))
+    return evidence.report_evidence(endpoints, reported, price_source.valid_price_lines(price_lines(spark, tables_dir)))
+
+
 def most_volatile_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year the ten symbols with the highest volatility."""
     return ranking.most_volatile_per_year(returns.yearly_volatility(_returns(spark, tables_dir)), 10)

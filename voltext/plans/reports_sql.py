@@ -499,6 +499,25 @@ WORD_ASSOCIATIONS_SQL = (
 SELECT word, rank, next_word, n, score FROM ranked WHERE rank <= 10"""
 )
 
+VOLATILITY_REPORT_EVIDENCE_SQL = (
+    STATS_CTE
+    + f""", reported AS ({extremes_select("ranked")}
+), line_of AS (
+  SELECT symbol, d, p, min(struct_pack(file_name := file_name, line_no := line_no)) AS source FROM valid GROUP BY 1, 2, 3
+), squares AS (
+  SELECT symbol, year_month, section, monthly_return,
+         power(monthly_return - avg(monthly_return) OVER (PARTITION BY symbol), 2) AS square
+  FROM returns JOIN reported USING (symbol)
+)
+SELECT s.symbol, s.year_month, section, monthly_return,
+       round(square / sum(square) OVER (PARTITION BY s.symbol), 6) AS share,
+       a.source.file_name AS first_file, a.source.line_no AS first_line_no,
+       b.source.file_name AS last_file, b.source.line_no AS last_line_no
+FROM squares s JOIN endpoints e ON s.symbol = e.symbol AND s.year_month = e.year_month
+JOIN line_of a ON a.symbol = s.symbol AND a.d = first_date AND a.p = first_close
+JOIN line_of b ON b.symbol = s.symbol AND b.d = last_date AND b.p = last_close"""
+)
+
 REPORT_SQL = {
     "read_prices": READ_PRICES_SQL,
     "max_drawdown": MAX_DRAWDOWN_SQL,
@@ -542,6 +561,7 @@ REPORT_SQL = {
     "distinct_words": DISTINCT_WORDS_SQL,
     "word_count_documents": WORD_COUNT_DOCUMENTS_SQL,
     "volatility_backtest": VOLATILITY_BACKTEST_SQL,
+    "volatility_report_evidence": VOLATILITY_REPORT_EVIDENCE_SQL,
     "file_keywords": FILE_KEYWORDS_SQL,
     "word_associations": WORD_ASSOCIATIONS_SQL,
 }
