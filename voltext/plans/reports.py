@@ -21,8 +21,10 @@ from voltext.operators import (
     evidence,
     market,
     models,
+    portfolios,
     ranking,
     regimes,
+    report_history,
     returns,
     splits,
     vocabulary,
@@ -227,6 +229,11 @@ def volatility_report_evidence(spark: SparkSession, tables_dir: str) -> DataFram
     return evidence.report_evidence(endpoints, reported, price_source.valid_price_lines(price_lines(spark, tables_dir)))
 
 
+def volatility_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the volatility report from one monthly run to the next."""
+    return report_history.report_changes(price_source.valid_price_lines(price_lines(spark, tables_dir)))
+
+
 def most_volatile_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year the ten symbols with the highest volatility."""
     return ranking.most_volatile_per_year(returns.yearly_volatility(_returns(spark, tables_dir)), 10)
@@ -348,6 +355,11 @@ def volatility_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.volatility_backtest(rets, returns.yearly_volatility(rets))
 
 
+def minimum_variance_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each year the mix of symbols that was least volatile as a whole."""
+    return portfolios.minimum_variance_portfolios(_returns(spark, tables_dir))
+
+
 def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calm and turbulent periods of each symbol."""
     return regimes.volatility_regimes(reliable_checkpoint(_returns(spark, tables_dir)))

@@ -518,7 +518,47 @@ JOIN line_of a ON a.symbol = s.symbol AND a.d = first_date AND a.p = first_close
 JOIN line_of b ON b.symbol = s.symbol AND b.d = last_date AND b.p = last_close"""
 )
 
+VOLATILITY_REPORT_HISTORY_SQL = (
+    "WITH"
+    + _CLASSIFIED_PRICE_LINES
+    + """, arrivals AS (
+  SELECT symbol, d, p, CAST(received_at AS TIMESTAMP) AS t FROM valid
+), span AS (
+  SELECT date_trunc('month', min(t) - INTERVAL 1 microsecond) + INTERVAL 1 month AS a,
+         date_trunc('month', max(t) - INTERVAL 1 microsecond) + INTERVAL 1 month AS b
+  FROM arrivals
+), runs AS (
+  SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 month)) AS TIMESTAMP) AS run FROM span WHERE a IS NOT NULL
+), known AS (
+  SELECT run, symbol, d, arg_max(p, (coalesce(t, TIMESTAMP '1000-01-01'), p)) AS p
+  FROM runs JOIN arrivals ON t IS NULL OR t <= run GROUP BY run, symbol, d
+), months AS (
+  SELECT run, symbol, date_trunc('month', d) AS m, arg_min(p, d) AS first_p, arg_max(p, d) AS last_p FROM known GROUP BY ALL
+), compared AS (
+  SELECT n.*, o.symbol IS NULL OR o.first_p <> n.first_p OR o.last_p <> n.last_p AS changed,
+         CASE WHEN n.first_p <> 0 THEN (n.last_p - n.first_p) / n.first_p END AS r
+  FROM months n LEFT JOIN months o ON o.symbol = n.symbol AND o.m = n.m AND o.run = n.run - INTERVAL 1 month
+), standing AS (
+  SELECT run, symbol, count(*) FILTER (changed) AS changed_months,
+         CASE WHEN count(r) = count(*) AND min(r) < max(r) THEN round_even(stddev_samp(r), 9) END AS volatility
+  FROM compared GROUP BY run, symbol
+), placed AS (
+  SELECT run, symbol, volatility, row_number() OVER (PARTITION BY run ORDER BY volatility, symbol) AS pos,
+         count(*) OVER (PARTITION BY run) AS n
+  FROM standing WHERE volatility IS NOT NULL
+), labelled AS (
+  SELECT s.run, s.symbol, s.changed_months, s.volatility, p.pos,
+         CASE WHEN p.pos <= 10 THEN 'lowest' WHEN p.pos > p.n - 10 THEN 'highest' END AS section
+  FROM standing s LEFT JOIN placed p USING (run, symbol)
+)
+SELECT CAST(n.run AS DATE) AS run_date, n.symbol, o.section AS old_section, n.section AS new_section,
+       n.pos, n.volatility, n.changed_months
+FROM labelled n LEFT JOIN labelled o ON o.symbol = n.symbol AND o.run = n.run - INTERVAL 1 month
+WHERE o.section IS DISTINCT FROM n.section"""
+)
+
 REPORT_SQL = {
+    "volatility_report_history": VOLATILITY_REPORT_HISTORY_SQL,
     "read_prices": READ_PRICES_SQL,
     "max_drawdown": MAX_DRAWDOWN_SQL,
     "price_line_quarantine": PRICE_LINE_QUARANTINE_SQL,
