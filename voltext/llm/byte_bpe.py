@@ -23,12 +23,13 @@ from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltext.llm.tables import rows_of, text_or_empty
+from voltext.llm.tables import batches_of, rows_of, text_or_empty
 from voltext.session import stored
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,15 +66,6 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"), ensure_ascii=False)), "array<map<string,string>>")
 
 
-def token_texts(ranks: dict[bytes, int]) -> Column:
-    """A literal array with, for each id, the id as four little-endian bytes
-    and the bytes it stands for, both as hexadecimal text."""
-    pieces = [{}] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = {"id": rank.to_bytes(4, "little").hex(), "piece": token.hex()}
-    return F.from_json(F.lit(json.dumps(pieces, separators=(",", ":"))), "array<struct<id:string,piece:string>>")
-
-
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -164,17 +156,23 @@ def _distinct_words(ranks: dict[bytes, int]):
     return batches
 
 
+DOCUMENTS = "documents array<struct<doc_id:long,words:array<int>>>"
 WORD_BATCH = pa.schema(
     [
         ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))]))),
         ("words", pa.list_(pa.string())),
+        ("unmerged", pa.list_(pa.string())),
     ]
 )
 
 
 def _numbered_words(ranks: dict[bytes, int], known: dict[str, str]):
+    """Documents as numbers of words, and the words.  Those that still need
+    merging are null in ``words`` and stand in ``unmerged``, in the same order."""
+    spelled = _speller(ranks, known)
+    finished = set(known.values())
+
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = _speller(ranks, known)
         for documents, words in _batches_of_words(rows_of(incoming, "doc_id", "text")):
             ends = array("i", [0])
             for _, numbers in documents:
@@ -183,8 +181,39 @@ def _numbered_words(ranks: dict[bytes, int], known: dict[str, str]):
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
             rows = pa.StructArray.from_arrays([pa.array([doc_id for doc_id, _ in documents], pa.int64()), lists], ["doc_id", "words"])
             whole = pa.array([0, len(documents)], pa.int32())
-            spellings = pa.array([[spelled(word) for word in words.number]], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(whole, rows), spellings], schema=WORD_BATCH)
+            merged, unmerged = [], []
+            for tokens in map(spelled, words.number):
+                done = len(tokens) == 1 or tokens in finished
+                merged.append(tokens if done else None)
+                if not done:
+                    unmerged.append(tokens)
+            columns = [pa.ListArray.from_arrays(whole, rows), pa.array([merged], pa.list_(pa.string())), pa.array([unmerged], pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, schema=WORD_BATCH)
+
+    return batches
+
+
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
+
+
+def _joined_documents(ranks: dict[bytes, int]):
+    """Each document's ids from the tokens of its words, and the bytes that
+    these ids stand for."""
+    pieces = {rank: token for token, rank in ranks.items()}
+
+    def encoded(batch: dict) -> Iterator[tuple]:
+        rest = iter(batch["unmerged"])
+        words = [next(rest) if tokens is None else tokens for tokens in batch["words"].to_pylist()]
+        for document in batch["documents"]:
+            tokens = "".join(map(words.__getitem__, document["words"].as_py()))
+            ids = np.frombuffer(tokens.encode("utf-32-le"), "<u4") - np.uint32(FIRST_TOKEN)
+            yield document["doc_id"].as_py(), ids.astype("<u4").tobytes(), b"".join(map(pieces.__getitem__, ids.tolist()))
+
+    def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in incoming:
+            for row in range(batch.num_rows):
+                documents, words, unmerged = (batch.column(name)[row].values for name in WORD_BATCH.names)
+                yield from batches_of(encoded({"documents": documents, "words": words, "unmerged": unmerged.to_pylist()}), ENCODED, 1_000)
 
     return batches
 
@@ -216,8 +245,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_word
     four little-endian bytes) and ``decoded`` (binary, the bytes the ids stand
     for).  A null or empty text has no ids.  Special tokens are ordinary text.
     All other columns are left behind.  A text may be a few hundred megabytes
-    long: its ids take eight characters each until they are joined, and Spark
-    holds 2 GB in one value.
+    long: its ids take four bytes each, and Spark holds 2 GB in one value.
 
     ``ranks_path`` defaults to byte_bpe_multi_50k.tiktoken in the folder named
     by TOKENIZER_DIR.  Ranks must follow the order in which the vocabulary
@@ -228,26 +256,6 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_word
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     known = common_words(texts, ranks, known_words)
-    batches = texts.mapInArrow(
-        _numbered_words(ranks, known), "documents array<struct<doc_id:long,words:array<int>>>, words array<string>"
-    )
-
-    def encoded(word: Column, unions: Column, tokens: Column) -> Column:
-        each = lambda field: lambda token: F.get(tokens, F.ascii(token) - FIRST_TOKEN)[field]
-        return _bound(
-            F.split(merge_tokens(word, unions), ""),
-            lambda merged: F.struct(
-                F.array_join(F.transform(merged, each("id")), "").alias("ids"),
-                F.array_join(F.transform(merged, each("piece")), "").alias("decoded"),
-            ),
-        )
-
-    def joined(document: Column, words: Column) -> Column:
-        every = lambda field: F.unhex(F.array_join(F.transform(document.words, lambda word: F.get(words, word)[field]), ""))
-        return F.struct(document.doc_id.alias("doc_id"), every("ids").alias("ids"), every("decoded").alias("decoded"))
-
-    words = _bound(
-        rank_map(ranks),
-        lambda unions: _bound(token_texts(ranks), lambda tokens: F.transform("words", lambda word: encoded(word, unions, tokens))),
-    )
-    return batches.select(F.inline(_bound(words, lambda words: F.transform("documents", lambda document: joined(document, words)))))
+    numbered = texts.mapInArrow(_numbered_words(ranks, known), f"{DOCUMENTS}, words array<string>, unmerged array<string>")
+    merged = _bound(rank_map(ranks), lambda unions: F.transform("unmerged", lambda word: merge_tokens(word, unions)))
+    return numbered.withColumn("unmerged", merged).mapInArrow(_joined_documents(ranks), "doc_id long, ids binary, decoded binary")
