@@ -26,10 +26,10 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(documents):
         assert row.decoded == (text or "").encode()
 
 
-def test_bound_on_known_words_changes_no_result(documents):
-    docs = documents([(i, f"unusual{i % 7}words {i}") for i in range(60)], partitions=6)
-    digests = [sorted(map(tuple, encode_and_decode(docs, known_words=n).collect())) for n in (0, 3, 1000)]
-    assert digests[0] == digests[1] == digests[2]
+def test_partitions_change_no_result(documents):
+    rows = [(i, f"unusual{i % 7}words {i}") for i in range(60)]
+    together = sorted(map(tuple, encode_and_decode(documents(rows, partitions=1)).collect()))
+    assert sorted(map(tuple, encode_and_decode(documents(rows, partitions=6)).collect())) == together
 
 
 def test_empty_table(documents):

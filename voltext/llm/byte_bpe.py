@@ -7,9 +7,7 @@ functions do this fold over the distinct words of a batch of documents, with
 the ranks as a literal map.  A word is written with one character per token,
 so that one merge is one text replacement, however long the word is.
 
-The words that occur in several batches are encoded once beforehand, up to a
-stated number of them; that only saves work and changes no result.  Documents
-never leave their task.
+Documents never leave their task, and the texts are read once.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltext.llm.tables import batches_of, rows_of, text_or_empty
-from voltext.session import stored
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The characters with the Unicode property White_Space.
@@ -39,7 +36,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 FIRST_TOKEN = 0x10000
 BUCKETS = 1 << 16
 #: Characters of text whose distinct words are encoded together.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 16_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -112,6 +109,8 @@ class Words(dict):
         return self.setdefault(stretch, self._numbers(" " + stretch))
 
     def _numbers(self, text: str) -> list[int]:
+        if text.isascii() and text[1:].isalpha() and text[0] == " ":  # one word, as most are
+            return [self.number.setdefault(text, len(self.number))]
         return [self.number.setdefault(word, len(self.number)) for word in self._words.findall(text)]
 
     def of(self, text: str) -> array:
@@ -131,31 +130,19 @@ def _batches_of_words(rows: Iterator[tuple]) -> Iterator[tuple[list, Words]]:
         yield documents, words
 
 
-def _speller(ranks: dict[bytes, int], known: dict[str, str]) -> Callable[[str], str]:
-    """Writes a word as its tokens where they are known, as its bytes elsewhere."""
+def _speller(ranks: dict[bytes, int]) -> Callable[[str], str]:
+    """Writes a word as one token where it has a rank, as its bytes elsewhere."""
     single = {byte: _token(ranks[bytes([byte])]) for byte in range(256)}
 
     def spelled(word: str) -> str:
         encoded = word.encode("utf-8")
         if encoded in ranks:
             return _token(ranks[encoded])
-        tokens = encoded.decode("latin-1").translate(single)
-        return known.get(tokens, tokens)
+        return encoded.decode("latin-1").translate(single)
 
     return spelled
 
 
-def _distinct_words(ranks: dict[bytes, int]):
-    def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = _speller(ranks, {})
-        for _, words in _batches_of_words(rows_of(incoming, "doc_id", "text")):
-            several = [word for word in map(spelled, words.number) if len(word) > 1]
-            for start in range(0, len(several), 50_000):
-                yield pa.RecordBatch.from_pydict({"word": pa.array(several[start : start + 50_000], pa.string())})
-
-    return batches
-
-
 DOCUMENTS = "documents array<struct<doc_id:long,words:array<int>>>"
 WORD_BATCH = pa.schema(
     [
@@ -166,11 +153,10 @@ WORD_BATCH = pa.schema(
 )
 
 
-def _numbered_words(ranks: dict[bytes, int], known: dict[str, str]):
+def _numbered_words(ranks: dict[bytes, int]):
     """Documents as numbers of words, and the words.  Those that still need
     merging are null in ``words`` and stand in ``unmerged``, in the same order."""
-    spelled = _speller(ranks, known)
-    finished = set(known.values())
+    spelled = _speller(ranks)
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents, words in _batches_of_words(rows_of(incoming, "doc_id", "text")):
@@ -183,9 +169,8 @@ def _numbered_words(ranks: dict[bytes, int], known: dict[str, str]):
             whole = pa.array([0, len(documents)], pa.int32())
             merged, unmerged = [], []
             for tokens in map(spelled, words.number):
-                done = len(tokens) == 1 or tokens in finished
-                merged.append(tokens if done else None)
-                if not done:
+                merged.append(tokens if len(tokens) == 1 else None)
+                if len(tokens) > 1:
                     unmerged.append(tokens)
             columns = [pa.ListArray.from_arrays(whole, rows), pa.array([merged], pa.list_(pa.string())), pa.array([unmerged], pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, schema=WORD_BATCH)
@@ -205,7 +190,7 @@ def _joined_documents(ranks: dict[bytes, int]):
         rest = iter(batch["unmerged"])
         words = [next(rest) if tokens is None else tokens for tokens in batch["words"].to_pylist()]
         for document in batch["documents"]:
-            tokens = "".join(map(words.__getitem__, document["words"].as_py()))
+            tokens = "".join(map(words.__getitem__, document["words"].values.to_numpy().tolist()))
             ids = np.frombuffer(tokens.encode("utf-32-le"), "<u4") - np.uint32(FIRST_TOKEN)
             yield document["doc_id"].as_py(), ids.astype("<u4").tobytes(), b"".join(map(pieces.__getitem__, ids.tolist()))
 
@@ -218,27 +203,7 @@ def _joined_documents(ranks: dict[bytes, int]):
     return batches
 
 
-def common_words(texts: DataFrame, ranks: dict[bytes, int], at_most: int) -> dict[str, str]:
-    """The tokens of the words that occur in several batches of documents.
-    If they are more than ``at_most``, those in the most batches."""
-    counts = texts.mapInArrow(_distinct_words(ranks), "word string").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    repeated = stored(counts.where("n > 1"), "common-words")
-    kept, least = 0, None
-    for n, words in sorted(repeated.groupBy("n").count().collect(), reverse=True):
-        kept += words
-        if kept > at_most:
-            break
-        least = n
-    if least is None:
-        return {}
-    encoded = repeated.where(F.col("n") >= least).select(
-        "word", _bound(rank_map(ranks), lambda unions: merge_tokens(F.col("word"), unions)).alias("tokens")
-    )
-    found = encoded.toArrow()
-    return dict(zip(found["word"].to_pylist(), found["tokens"].to_pylist()))
-
-
-def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_words: int = 150_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns one row per row of ``docs``: doc_id, ``ids`` (binary, each id as
@@ -250,12 +215,9 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, known_word
     ``ranks_path`` defaults to byte_bpe_multi_50k.tiktoken in the folder named
     by TOKENIZER_DIR.  Ranks must follow the order in which the vocabulary
     learned its tokens, as is usual; at most 65,536 tokens are expected.
-    ``known_words`` bounds how many frequent words are encoded once for all
-    documents instead of once per batch.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    known = common_words(texts, ranks, known_words)
-    numbered = texts.mapInArrow(_numbered_words(ranks, known), f"{DOCUMENTS}, words array<string>, unmerged array<string>")
+    numbered = texts.mapInArrow(_numbered_words(ranks), f"{DOCUMENTS}, words array<string>, unmerged array<string>")
     merged = _bound(rank_map(ranks), lambda unions: F.transform("unmerged", lambda word: merge_tokens(word, unions)))
     return numbered.withColumn("unmerged", merged).mapInArrow(_joined_documents(ranks), "doc_id long, ids binary, decoded binary")
