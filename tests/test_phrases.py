@@ -37,3 +37,12 @@ def test_search_equals_a_scan(spark, scratch, monkeypatch, block_lines):
     index = phrases.read_phrase_index(spark, f"{scratch}/index")
     found = phrases.find_phrases(index, spark.createDataFrame([(w,) for w in wanted + wanted[:2]], "phrase string")).collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == scan(files, wanted)
+
+
+def test_frequent_words_do_not_multiply_the_search(spark, scratch):
+    """Phrases whose words are all frequent are looked up whole: the index
+    holds the words after each token, also across line ends and blocks."""
+    rows = [("f", 1, "a b"), ("f", 2, " "), ("f", 50_000, "c"), ("f", 90_000, "a"), ("f", 90_000, "a")]
+    phrases.write_phrase_index(spark.createDataFrame(rows, "file_name string, line_no long, line string"), f"{scratch}/index")
+    found = phrases.read_phrase_index(spark, f"{scratch}/index").select("word", "next", "after", "place").orderBy("place")
+    assert [tuple(r) for r in found.collect()] == [("a", "b", "c", 1), ("b", "c", "a", 2), ("c", "a", None, 3), ("a", None, None, 4)]
