@@ -73,13 +73,15 @@ def _fold(book: dict[int, list], days: np.ndarray, prices: np.ndarray) -> None:
     Python loop runs over months, never over lines."""
     if len(days) == 0:
         return
-    frame = pd.DataFrame({"m": _month_of(days), "d": days.astype(np.int64), "p": prices.astype("float64")})
-    first = frame.sort_values(["m", "d", "p"], ascending=[True, True, False]).drop_duplicates("m")
-    last = frame.sort_values(["m", "d", "p"], ascending=[True, False, False]).drop_duplicates("m")
-    for (m, fd, fp), (ld, lp) in zip(
-        first[["m", "d", "p"]].itertuples(index=False), last[["d", "p"]].itertuples(index=False)
-    ):
-        _merge(book, int(m), (int(fd), float(fp)), (int(ld), float(lp)))
+    days, prices = days.astype(np.int64), prices.astype("float64")
+    months = _month_of(days)
+    ends = []
+    for day_order in (days, -days):
+        order = np.lexsort((-prices, day_order, months))
+        found, at = np.unique(months[order], return_index=True)
+        ends.append(zip(days[order][at].tolist(), prices[order][at].tolist()))
+    for month, first, last in zip(found.tolist(), *ends):
+        _merge(book, month, first, last)
 
 
 def _month_end_days(months: np.ndarray) -> np.ndarray:
