@@ -152,26 +152,28 @@ def watermarked_returns(lateness_days: int):
             max_day = None if saved[7] is None else int(saved[7])
         # A micro-batch's lines of one symbol are bounded by the trigger size
         # (files or bytes per trigger); arrival order needs them together.
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        names, line_nos = rows["file_name"].to_numpy(dtype=object), rows["line_no"].to_numpy()
         # Copies of a line share their arrival instant, so they arrive in the
         # same batch and are dropped here.
-        rows = rows.drop_duplicates(["file_name", "line_no"])
-        rows["month"] = _month_of(rows["trade_day"].to_numpy())
-        touched = set(int(m) for m in np.unique(rows["month"].to_numpy()))
-        rows = rows.dropna(subset=["received_at"])
-        if len(rows):
-            # A line is late if lines of earlier instants had moved the newest day too far on.
-            start = NO_DAY if max_day is None else max_day
-            newest = rows.groupby("received_at")["trade_day"].max().cummax().clip(lower=start)
-            before = rows["received_at"].map(newest.shift(fill_value=start)).to_numpy()
-            months = rows["month"].to_numpy()
-            kept = _month_end_days(months) >= before - lateness_days
-            for m, n in zip(*np.unique(months[~kept], return_counts=True)):
-                late[int(m)] = late.get(int(m), 0) + int(n)
-            for m, name, line_no in zip(months[~kept], rows["file_name"][~kept], rows["line_no"][~kept]):
-                dropped.setdefault(int(m), []).append({"file_name": name, "line_no": int(line_no)})
-            _fold(book, rows["trade_day"].to_numpy()[kept], rows["adj_close"].to_numpy()[kept])
-            max_day = int(newest.iloc[-1])
+        lines = dict(zip(zip(names.tolist(), line_nos.tolist()), range(len(rows))))
+        once = np.fromiter(lines.values(), dtype=np.int64, count=len(lines))
+        days, prices, arrived = (rows[c].to_numpy()[once] for c in ("trade_day", "adj_close", "received_at"))
+        names, line_nos, months = names[once], line_nos[once], _month_of(days)
+        touched = set(months.tolist())
+        # A line is late if lines of earlier instants had moved the newest day too far on.
+        start = NO_DAY if max_day is None else max_day
+        instants, at = np.unique(arrived, return_inverse=True)
+        newest = np.full(len(instants) + 1, start, dtype=np.int64)
+        np.maximum.at(newest, at + 1, days)
+        newest = np.maximum.accumulate(newest)
+        kept = _month_end_days(months) >= newest[at] - lateness_days
+        for m, name, line_no in zip(months[~kept].tolist(), names[~kept], line_nos[~kept].tolist()):
+            late[m] = late.get(m, 0) + 1
+            dropped.setdefault(m, []).append({"file_name": name, "line_no": line_no})
+        _fold(book, days[kept], prices[kept])
+        max_day = int(newest[-1])
         late_months = sorted(late)
         state.update(_endpoint_state(book) + (late_months, [late[m] for m in late_months], max_day))
         out = sorted(touched)
