@@ -1,8 +1,11 @@
+import gc
 import os
 import struct
 
+import pyarrow as pa
 import tiktoken
 
+from voltext.llm import byte_bpe
 from voltext.llm.byte_bpe import SPLIT_PATTERN, encode_and_decode, read_ranks
 
 # Made-up texts with odd white space, scripts, long runs and special-token strings.
@@ -34,3 +37,14 @@ def test_partitions_change_no_result(documents):
 
 def test_empty_table(documents):
     assert encode_and_decode(documents([(1, "a")]).where("false")).count() == 0
+
+
+def test_words_of_a_batch_are_let_go_with_it(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BATCH_CHARS", 1)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["one two", "three", "four"]})
+    batches = 0
+    for _ in byte_bpe._numbered_words(ranks)(iter([texts])):
+        batches += 1
+        assert not any(isinstance(held, byte_bpe.Words) for held in gc.get_objects())
+    assert batches == 3

@@ -105,29 +105,39 @@ class Words(dict):
     def __init__(self):
         self.number: dict[str, int] = {}
 
-    def __missing__(self, stretch: str) -> list[int]:
+    def __missing__(self, stretch: str) -> tuple[int, ...]:
         return self.setdefault(stretch, self._numbers(" " + stretch))
 
-    def _numbers(self, text: str) -> list[int]:
+    def _numbers(self, text: str) -> tuple[int, ...]:
         if text.isascii() and text[1:].isalpha() and text[0] == " ":  # one word, as most are
-            return [self.number.setdefault(text, len(self.number))]
-        return [self.number.setdefault(word, len(self.number)) for word in self._words.findall(text)]
+            return (self.number.setdefault(text, len(self.number)),)
+        return tuple([self.number.setdefault(word, len(self.number)) for word in self._words.findall(text)])
 
-    def of(self, text: str) -> array:
+    def of(self, text: str) -> Iterator[int]:
         first, *others = self._cut.split(text)
-        return array("i", chain(self._numbers(first), chain.from_iterable(map(self.__getitem__, others))))
-
-
-def _batches_of_words(rows: Iterator[tuple]) -> Iterator[tuple[list, Words]]:
-    documents, words, chars = [], Words(), 0
-    for doc_id, text in rows:
-        documents.append((doc_id, words.of(text)))
-        chars += len(text)
-        if chars >= BATCH_CHARS:
-            yield documents, words
-            documents, words, chars = [], Words(), 0
-    if documents:
-        yield documents, words
+        return chain(self._numbers(first), chain.from_iterable(map(self.__getitem__, others)))
+
+
+def _batches_of_words(rows: Iterator[tuple]) -> Iterator[tuple[list[int], array, array, list[str]]]:
+    """The doc_ids of a batch of documents, where each document ends, all their
+    word numbers, and the words.  Nothing of a batch is kept once it is handed over."""
+    rows = iter(rows)
+    more = True
+    while more:
+        doc_ids, ends, numbers, words, chars = [], array("i", [0]), array("i"), Words(), 0
+        more = False
+        for doc_id, text in rows:
+            doc_ids.append(doc_id)
+            numbers.extend(words.of(text))
+            ends.append(len(numbers))
+            chars += len(text)
+            if chars >= BATCH_CHARS:
+                more = True
+                break
+        if doc_ids:
+            batch = [doc_ids, ends, numbers, list(words.number)]
+            del doc_ids, ends, numbers, words
+            yield tuple(batch.pop(0) for _ in range(4))
 
 
 def _speller(ranks: dict[bytes, int]) -> Callable[[str], str]:
@@ -159,21 +169,19 @@ def _numbered_words(ranks: dict[bytes, int]):
     spelled = _speller(ranks)
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, words in _batches_of_words(rows_of(incoming, "doc_id", "text")):
-            ends = array("i", [0])
-            for _, numbers in documents:
-                ends.append(ends[-1] + len(numbers))
-            flat = pa.array(memoryview(array("i", chain.from_iterable(numbers for _, numbers in documents))), pa.int32())
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            rows = pa.StructArray.from_arrays([pa.array([doc_id for doc_id, _ in documents], pa.int64()), lists], ["doc_id", "words"])
-            whole = pa.array([0, len(documents)], pa.int32())
-            merged, unmerged = [], []
-            for tokens in map(spelled, words.number):
-                merged.append(tokens if len(tokens) == 1 else None)
-                if len(tokens) > 1:
-                    unmerged.append(tokens)
-            columns = [pa.ListArray.from_arrays(whole, rows), pa.array([merged], pa.list_(pa.string())), pa.array([unmerged], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, schema=WORD_BATCH)
+        for doc_ids, ends, numbers, words in _batches_of_words(rows_of(incoming, "doc_id", "text")):
+            whole = pa.array([0, len(doc_ids)], pa.int32())
+            lists = pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(numbers), pa.int32()))
+            rows = pa.StructArray.from_arrays([pa.array(doc_ids, pa.int64()), lists], ["doc_id", "words"])
+            tokens = list(map(spelled, words))
+            del doc_ids, ends, numbers, words
+            merged = pa.array([[word if len(word) == 1 else None for word in tokens]], pa.list_(pa.string()))
+            unmerged = pa.array([[word for word in tokens if len(word) > 1]], pa.list_(pa.string()))
+            del tokens
+            batch = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(whole, rows), merged, unmerged], schema=WORD_BATCH)
+            del lists, rows, merged, unmerged
+            yield batch
+            del batch
 
     return batches
 
@@ -186,10 +194,10 @@ def _joined_documents(ranks: dict[bytes, int]):
     these ids stand for."""
     pieces = {rank: token for token, rank in ranks.items()}
 
-    def encoded(batch: dict) -> Iterator[tuple]:
-        rest = iter(batch["unmerged"])
-        words = [next(rest) if tokens is None else tokens for tokens in batch["words"].to_pylist()]
-        for document in batch["documents"]:
+    def encoded(documents: pa.Array, words: pa.Array, unmerged: pa.Array) -> Iterator[tuple]:
+        rest = iter(unmerged.to_pylist())
+        words = [next(rest) if tokens is None else tokens for tokens in words.to_pylist()]
+        for document in documents:
             tokens = "".join(map(words.__getitem__, document["words"].values.to_numpy().tolist()))
             ids = np.frombuffer(tokens.encode("utf-32-le"), "<u4") - np.uint32(FIRST_TOKEN)
             yield document["doc_id"].as_py(), ids.astype("<u4").tobytes(), b"".join(map(pieces.__getitem__, ids.tolist()))
@@ -197,8 +205,8 @@ def _joined_documents(ranks: dict[bytes, int]):
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
             for row in range(batch.num_rows):
-                documents, words, unmerged = (batch.column(name)[row].values for name in WORD_BATCH.names)
-                yield from batches_of(encoded({"documents": documents, "words": words, "unmerged": unmerged.to_pylist()}), ENCODED, 1_000)
+                yield from batches_of(encoded(*(batch.column(name)[row].values for name in WORD_BATCH.names)), ENCODED, 1_000)
+            del batch  # before the next one arrives
 
     return batches
 
