@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from voltext.llm import collocations
@@ -58,3 +59,23 @@ def test_matches_a_plain_count(spark, rows, monkeypatch, task_suffixes):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counting_phrases_does_not_hold_the_text_of_suffixes():
+    size, held = 5_000, []
+
+    def suffixes():
+        start = pa.total_allocated_bytes()
+        for _ in range(20):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, field.type) for column, field in zip(
+                    (["en"] * size, ["uncommonly long words " + "x" * 100] * size, [2] * size, [3] * size, [1] * size),
+                    collocations.SUFFIXES.remove(5),
+                )],
+                schema=collocations.SUFFIXES.remove(5),
+            )
+            held.append(pa.total_allocated_bytes() - start)
+
+    found = [row for batch in collocations._count_phrases(30)(suffixes()) for row in batch.to_pylist()]
+    assert {(row["phrase"][:15], row["words"], row["n"]) for row in found} == {("uncommonly long", 2, 20 * size), ("uncommonly long", 3, 20 * size)}
+    assert max(held) < 5 * size * 125

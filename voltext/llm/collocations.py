@@ -17,7 +17,7 @@ are too light for any phrase are abandoned unsorted.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -52,30 +52,44 @@ def pieces(text: str) -> list[list[bytes]]:
     return [words for words in split if words]
 
 
-def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[list[bytes]]]]:
-    """The pieces of a batch of texts, one language at a time."""
-    held: dict[str, list[list[bytes]]] = {}
+def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[bytes, int], array]]:
+    """A batch of texts as word numbers, one language at a time: the number of
+    each word, and the texts with a zero after each piece.  A language is let go
+    before the next one is handed over."""
+    held: dict[str, tuple[dict[bytes, int], array]] = {}
     chars = 0
     for lang, text in rows_of(batches, "lang", "text"):
-        held.setdefault(lang, []).extend(pieces(text))
+        if lang not in held:
+            held[lang] = {GAP: 0}, array("i")
+        number, stream = held[lang]
+        for words in pieces(text):
+            stream.extend([number.setdefault(word, len(number)) for word in words])
+            stream.append(0)
         chars += len(text)
         if chars >= BATCH_CHARS:
-            yield from held.items()
-            held, chars = {}, 0
-    yield from held.items()
+            del number, stream
+            while held:
+                lang = next(iter(held))
+                yield lang, *held.pop(lang)
+            chars = 0
+    number = stream = None
+    while held:
+        lang = next(iter(held))
+        yield lang, *held.pop(lang)
 
 
 WORD_COUNTS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, found in _texts_by_language(batches):
-        counts: Counter[bytes] = Counter()
-        for words in found:
-            counts.update(words)
-        columns = [pa.array([lang] * len(counts)), pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values())]
-        table = pa.Table.from_arrays(columns, schema=WORD_COUNTS)
-        yield from table.to_batches(max_chunksize=50_000)
+    for lang, number, stream in _words_by_language(batches):
+        counts = np.bincount(np.array(stream, np.int32), minlength=len(number))[1:]
+        words = pa.array(number, pa.binary()).cast(pa.string())[1:]
+        del number, stream
+        for start in range(0, len(words), 50_000):
+            part = slice(start, start + 50_000)
+            columns = [pa.array([lang] * len(words[part])), words[part], pa.array(counts[part])]
+            yield pa.RecordBatch.from_arrays(columns, schema=WORD_COUNTS)
 
 
 SUFFIXES = pa.schema(
@@ -119,17 +133,12 @@ def marked_words(words: DataFrame) -> np.ndarray:
 
 def _suffixes(frequent: frozenset[bytes], marks: np.ndarray):
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in _texts_by_language(incoming):
-            number: dict[bytes, int] = {GAP: 0}
-            stream: list[int] = []
-            for words in found:
-                stream.extend([number.setdefault(word, len(number)) for word in words])
-                stream.append(0)
+        for lang, number, stream in _words_by_language(incoming):
             # A word too rare for any phrase ends a suffix like punctuation.
             start = crc32(lang.encode() + GAP)
             places = np.array([crc32(word, start) for word in number], np.int64) & (1 << MARK_BITS) - 1
             marked = marks[places >> 3] >> (places & 7).astype(np.uint8) & 1
-            padded = np.array(stream + [0] * MOST_WORDS, np.int32)
+            padded = np.concatenate([np.array(stream, np.int32), np.zeros(MOST_WORDS, np.int32)])
             padded *= marked[padded]
             windows = np.lib.stride_tricks.sliding_window_view(padded, MOST_WORDS)
             windows = windows * np.minimum.accumulate(windows > 0, axis=1)
@@ -140,6 +149,7 @@ def _suffixes(frequent: frozenset[bytes], marks: np.ndarray):
             spellings = pa.array(number, pa.binary()).cast(pa.string())
             hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in number], np.uint64)
             is_frequent = np.array([word in frequent for word in number])
+            del number, stream, padded
             leading = np.cumprod(is_frequent[windows], axis=1).sum(axis=1)
 
             def routed(windows, weights, route_words, shortest, longest):
@@ -209,20 +219,38 @@ def heavy_phrases(
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
+def _numbered(values: pa.Array, number: dict[str, int]) -> np.ndarray:
+    """The values as numbers that stay the same from batch to batch."""
+    encoded = values.dictionary_encode()
+    known = [number.setdefault(value, len(number)) for value in encoded.dictionary.to_pylist()]
+    return np.array(known, np.int32)[encoded.indices]
+
+
 def _count_phrases(least: int):
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(incoming, schema=SUFFIXES.remove(5)).combine_chunks()
-        if not len(table):
+        # Suffixes are kept as numbers only, a fraction of their text.
+        langs: dict[str, int] = {}
+        number: dict[str, int] = {}
+        held = []
+        for batch in incoming:
+            if not batch.num_rows:
+                continue
+            words = pc.split_pattern(batch["suffix"], " ")
+            offsets = words.offsets.to_numpy()
+            keys = np.full((batch.num_rows, MOST_WORDS + 1), -1, np.int32)
+            keys[:, 0] = _numbered(batch["lang"], langs)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            keys[rows, np.arange(len(rows)) - offsets[rows] + 1] = _numbered(words.flatten(), number)
+            lengths = (batch[name].to_numpy().astype(np.int8) for name in ("shortest", "longest"))
+            held.append((keys, batch["weight"].to_numpy().copy(), *lengths))
+        if not held:
             return
-        words = pc.split_pattern(table["suffix"], " ").combine_chunks()
-        offsets = words.offsets.to_numpy()
-        keys = np.full((len(table), MOST_WORDS + 1), -1, np.int32)
-        keys[:, 0] = table["lang"].combine_chunks().dictionary_encode().indices
-        rows = np.repeat(np.arange(len(table)), np.diff(offsets))
-        keys[rows, np.arange(len(rows)) - offsets[rows] + 1] = words.flatten().dictionary_encode().indices
-        numbers = (table[name].to_numpy() for name in ("weight", "shortest", "longest"))
+        columns = [list(column) for column in zip(*held)]
+        held.clear()
+        keys, *numbers = (np.concatenate(columns.pop(0)) for _ in range(4))
+        lang_of, word_of = list(langs), list(number)
         found = [
-            (table["lang"][place].as_py(), " ".join(table["suffix"][place].as_py().split(" ")[:length]), length, count)
+            (lang_of[keys[place, 0]], " ".join([word_of[word] for word in keys[place, 1 : length + 1]]), length, count)
             for place, length, count in heavy_phrases(keys, *numbers, least)
         ]
         if found:
